@@ -14,3 +14,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs on executors (pandas UDFs, grouped-map functions) is
+# shipped with each job by value, so executors need not have the package
+# installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -43,7 +43,10 @@ def unescaped_body(body: Column) -> Column:
 def plain_body(body: Column, strip) -> Column:
     """``unescaped_body`` for a body without ``&``, computed in the JVM."""
     text = strip(body)
-    pre = F.when(text.rlike(PRE_BLOCK), strip(F.regexp_extract(text, PRE_BLOCK, 1)))
+    # A body that is JSON already never needs its <pre> block, so the regular
+    # expression only runs over the other bodies.
+    is_json = text.startswith("{") | text.startswith("[")
+    pre = F.when(~is_json & text.rlike(PRE_BLOCK), strip(F.regexp_extract(text, PRE_BLOCK, 1)))
     return F.struct(text.alias("text"), pre.alias("pre"))
 
 

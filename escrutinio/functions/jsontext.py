@@ -62,7 +62,9 @@ def json_value(text: Column) -> Column:
         F.when(~ok, F.lit(None).cast("string"))
         .when(first.isNull(), F.lit("null"))
         .when(trimmed.startswith('"'), _quote(first))
-        .when(trimmed.rlike("^-?(NaN|Infinity)$"), trimmed)
+        # Spark writes a NaN or infinite number back as a quoted string, so a
+        # value holding one keeps its own (valid, single-value) text instead.
+        .when(trimmed.rlike("NaN|Infinity"), trimmed)
         .otherwise(first)
     )
 

@@ -8,6 +8,7 @@ rows), so its joins are small; adaptive execution broadcasts them.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,3 +134,36 @@ def departments_by_weight(weights: DataFrame) -> DataFrame:
     """
     order = Window.orderBy(F.col("peso").desc(), F.col("ubigeo").asc())
     return weights.select(F.row_number().over(order).cast("int").alias("posicion"), "ubigeo", "nombre", "peso")
+
+
+ASSIGNMENT_SCHEMA = "ubigeo string, nombre string, peso bigint, worker int"
+
+
+def _assign_greedy(n_workers: int):
+    def assign(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["peso", "ubigeo"], ascending=[False, True], kind="mergesort")
+        loads = [0] * n_workers
+        workers = []
+        for weight in rows["peso"]:
+            target = min(range(n_workers), key=lambda w: (loads[w], w))
+            loads[target] += int(weight)
+            workers.append(target)
+        out = rows[["ubigeo", "nombre", "peso"]].copy()
+        out["worker"] = workers
+        return out
+
+    return assign
+
+
+def assign_departments(weights: DataFrame, n_workers: int = 4) -> DataFrame:
+    """Give each department to a crawl worker: heaviest first, each to the worker
+    with the smallest total so far (ties to the lowest worker number).
+
+    The greedy choice is sequential over the department list, which has one row
+    per department of the country (a few dozen), so it runs as one small group.
+    """
+    if n_workers < 1:
+        raise ValueError("n_workers must be at least 1")
+    return weights.groupBy(F.lit(0).alias("__all")).applyInPandas(
+        _assign_greedy(n_workers), ASSIGNMENT_SCHEMA
+    )
