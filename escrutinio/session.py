@@ -21,6 +21,9 @@ JOB_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Inferring constraints from the large CASE expressions of the decoders
+    # costs minutes of planning and adds nothing: the jobs filter explicitly.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

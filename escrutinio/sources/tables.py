@@ -19,3 +19,8 @@ def read_responses(spark: SparkSession, folder: str, names: tuple[str, ...] = RE
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` under ``folder``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
