@@ -333,3 +333,45 @@ def consolidate_listing(responses: DataFrame) -> DataFrame:
             F.transform(F.col("__ids"), lambda s: s["id_acta"]), F.array().cast("array<bigint>")
         ).alias("ids_acta"),
     )
+
+
+# ---------------------------------------------------------------- resume
+
+
+def pending_requests(responses: DataFrame) -> DataFrame:
+    """Listing pages and sheet details that still have no usable response.
+
+    Expected pages: page 0 of every district of the geography, and pages 1 to
+    T-1 where T is the total of the district's usable page 0.  Expected
+    details: every non-null id on a usable listing page.  Columns ``kind,
+    request_key, ubigeo_distrito, pagina, id_acta``.
+    """
+    districts = district_table(responses).select("ubigeo_distrito").distinct()
+    listing_keys = responses.filter(F.col("request_key").rlike(LISTING_KEY))
+    landed_pages = latest_usable(listing_keys).select("request_key")
+    page0 = latest_usable(listing_keys).select(listing_request_parts()[0].alias("ubigeo_distrito"), listing_request_parts()[1].alias("pagina"), "data")
+    totals = page0.filter(F.col("pagina") == 0).select(
+        "ubigeo_distrito", as_bigint(F.col("data"), "totalPaginas").alias("total_paginas")
+    )
+    expected_pages = districts.join(totals, "ubigeo_distrito", "left").select(
+        "ubigeo_distrito",
+        F.explode(
+            F.sequence(F.lit(0).cast("bigint"), F.greatest(F.coalesce(F.col("total_paginas"), F.lit(1)) - 1, F.lit(0)).cast("bigint"))
+        ).alias("pagina"),
+    )
+    expected_pages = expected_pages.withColumn(
+        "request_key", F.concat(F.lit("raw/actas/listado/"), F.col("ubigeo_distrito"), F.lit("_pagina_"), F.col("pagina").cast("string"), F.lit(".json"))
+    )
+    missing_pages = expected_pages.join(landed_pages, "request_key", "left_anti").select(
+        F.lit("listing").alias("kind"), "request_key", "ubigeo_distrito", "pagina", F.lit(None).cast("bigint").alias("id_acta")
+    )
+    listed = read_listing_pages(responses).filter(F.col("id_acta").isNotNull())
+    expected_details = listed.groupBy("id_acta").agg(F.min("ubigeo_distrito").alias("ubigeo_distrito")).withColumn(
+        "request_key", F.concat(F.lit("raw/actas/detalle/"), F.col("id_acta").cast("string"), F.lit(".json"))
+    )
+    detail_keys = responses.filter(F.col("request_key").rlike(DETAIL_KEY))
+    landed_details = latest_usable(detail_keys).select("request_key")
+    missing_details = expected_details.join(landed_details, "request_key", "left_anti").select(
+        F.lit("detail").alias("kind"), "request_key", "ubigeo_distrito", F.lit(None).cast("bigint").alias("pagina"), "id_acta"
+    )
+    return missing_pages.unionByName(missing_details)

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio import sinks
 from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets, tally
+from escrutinio.plans import landing
+from escrutinio.session import work_location
 from escrutinio.sources.tables import read_responses, read_table
 
 
@@ -157,3 +160,40 @@ def vote_tally(spark: SparkSession, folder: str) -> DataFrame:
 def vote_tally_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Total votes by listing district and party, with the department name."""
     return tally.vote_tally_by_district_from_options(sheets.geo_vote_options(_all(spark, folder)))
+
+
+# ------------------------------------------------------------ landing and outputs
+
+
+def land_raw(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land every decoded response in one raw table partitioned by endpoint
+    (only responses not landed before), and read the table back."""
+    target = target or work_location(spark, "crudo")
+    landing.land_raw(spark, _all(spark, folder), target)
+    return landing.read_raw(spark, target)
+
+
+def quarantine_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the failed and undecodable responses to a quarantine table and read it back."""
+    target = target or work_location(spark, "cuarentena")
+    landing.quarantine(_all(spark, folder)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_jsonl(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the flat vote-rows table as JSON lines and read the lines back."""
+    path = path or work_location(spark, "votos_jsonl")
+    sinks.write_jsonl(sheets.attach_geo_context(_all(spark, folder)), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def resume_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages and sheet details that still lack a usable response."""
+    return sheets.pending_requests(_all(spark, folder))
+
+
+def election_crawl(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build and write the eight election tables, land the raw responses,
+    quarantine the failures and write the run manifest; returns the counters."""
+    output = output or work_location(spark, "eleccion")
+    return landing.election_crawl(spark, _all(spark, folder), output)
