@@ -1,6 +1,7 @@
 """The geography tree: departments, provinces, districts and polling places.
 
-Each level is read from the latest usable response of each request.  A child
+Each level is read from the chosen responses (the latest usable response of
+each request, see ``chosen_responses``).  A child
 belongs to the parent whose code was *asked for* in the request URL, never to a
 prefix of its own code.  The tree has a fixed size per election (a few thousand
 rows), so its joins are small; adaptive execution broadcasts them.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import as_text
 from escrutinio.functions.text import normalize_code
-from escrutinio.sources.responses import latest_of_endpoint, latest_usable, url_param
+from escrutinio.sources.responses import latest_of_endpoint, url_param
 
 GEO_COLUMNS = [
     "ubigeo_departamento",
@@ -47,7 +48,7 @@ def read_departments(responses: DataFrame) -> DataFrame:
 
 
 def _children(responses: DataFrame, endpoint: str, parent_param: str, parent_col: str) -> DataFrame:
-    rows = _elements(latest_usable(responses.filter(F.col("endpoint") == endpoint)))
+    rows = _elements(responses.filter(F.col("endpoint") == endpoint))
     return rows.select(
         url_param(parent_param).alias(parent_col),
         normalize_code(as_text(F.col("__e"), "ubigeo")).alias("ubigeo"),
@@ -67,7 +68,7 @@ def read_districts(responses: DataFrame) -> DataFrame:
 
 def read_polling_places(responses: DataFrame) -> DataFrame:
     """``ubigeo_distrito, codigo_local_votacion, nombre_local_votacion`` per district asked for."""
-    rows = _elements(latest_usable(responses.filter(F.col("endpoint") == "/ubigeos/locales")))
+    rows = _elements(responses.filter(F.col("endpoint") == "/ubigeos/locales"))
     return rows.select(
         url_param("idUbigeo").alias("ubigeo_distrito"),
         as_text(F.col("__e"), "codigoLocalVotacion").alias("codigo_local_votacion"),

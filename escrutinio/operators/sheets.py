@@ -1,9 +1,9 @@
 """Tally sheets: paged district listings, sheet detail documents and the flat
 tables built from them.
 
-Listing pages and detail documents are read from the latest usable response
-of their request.  Detail documents are partitioned by sheet id as they are
-chosen, so the joins on ``id_acta`` that follow reuse that partitioning.
+Every function takes the chosen responses (the latest usable response of each
+request, see ``chosen_responses``): listing pages and detail documents are
+those rows whose request key names a page or a sheet.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from escrutinio.sources.responses import (
     DETAIL_KEY,
     LISTING_KEY,
     detail_request_id,
-    latest_usable,
     listing_request_parts,
 )
 
@@ -131,7 +130,7 @@ def listed_items(responses: DataFrame) -> DataFrame:
     ``total_paginas`` (the district's page-0 total).  Pages at or beyond that
     total are ignored; a district without a usable page 0 gives nothing.
     """
-    pages = latest_usable(responses.filter(F.col("request_key").rlike(LISTING_KEY)))
+    pages = responses.filter(F.col("request_key").rlike(LISTING_KEY))
     district, page = listing_request_parts()
     pages = pages.select(district.alias("ubigeo_distrito"), page.alias("pagina"), "data")
     totals = pages.filter(F.col("pagina") == 0).select(
@@ -182,9 +181,7 @@ def detail_candidates(responses: DataFrame, descargar_detalle: bool = True) -> D
 def sheet_documents(responses: DataFrame) -> DataFrame:
     """Detail documents: ``request_id`` (the id asked for), ``doc`` (variant object),
     ``fetched_at`` and ``intentos``.  Partitioned by ``request_id``."""
-    details = responses.filter(F.col("request_key").rlike(DETAIL_KEY))
-    chosen = latest_usable(details, partition_col=detail_request_id())
-    chosen = chosen.withColumn("request_id", detail_request_id())
+    chosen = responses.filter(F.col("request_key").rlike(DETAIL_KEY)).withColumn("request_id", detail_request_id())
     is_object = F.schema_of_variant(F.col("data")).startswith("OBJECT")
     return chosen.filter(is_object).select("request_id", F.col("data").alias("doc"), "fetched_at", "intentos")
 
@@ -348,8 +345,8 @@ def pending_requests(responses: DataFrame) -> DataFrame:
     """
     districts = district_table(responses).select("ubigeo_distrito").distinct()
     listing_keys = responses.filter(F.col("request_key").rlike(LISTING_KEY))
-    landed_pages = latest_usable(listing_keys).select("request_key")
-    page0 = latest_usable(listing_keys).select(listing_request_parts()[0].alias("ubigeo_distrito"), listing_request_parts()[1].alias("pagina"), "data")
+    landed_pages = listing_keys.select("request_key")
+    page0 = listing_keys.select(listing_request_parts()[0].alias("ubigeo_distrito"), listing_request_parts()[1].alias("pagina"), "data")
     totals = page0.filter(F.col("pagina") == 0).select(
         "ubigeo_distrito", as_bigint(F.col("data"), "totalPaginas").alias("total_paginas")
     )
@@ -369,8 +366,7 @@ def pending_requests(responses: DataFrame) -> DataFrame:
     expected_details = listed.groupBy("id_acta").agg(F.min("ubigeo_distrito").alias("ubigeo_distrito")).withColumn(
         "request_key", F.concat(F.lit("raw/actas/detalle/"), F.col("id_acta").cast("string"), F.lit(".json"))
     )
-    detail_keys = responses.filter(F.col("request_key").rlike(DETAIL_KEY))
-    landed_details = latest_usable(detail_keys).select("request_key")
+    landed_details = responses.filter(F.col("request_key").rlike(DETAIL_KEY)).select("request_key")
     missing_details = expected_details.join(landed_details, "request_key", "left_anti").select(
         F.lit("detail").alias("kind"), "request_key", "ubigeo_distrito", F.lit(None).cast("bigint").alias("pagina"), "id_acta"
     )

@@ -8,6 +8,7 @@ DataFrame operators, so the same code runs over one district or a country.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +17,29 @@ from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets, tally
 from escrutinio.plans import landing
 from escrutinio.session import work_location
+from escrutinio.sources.responses import chosen_responses
 from escrutinio.sources.tables import read_responses, read_table
 
 
+def _chosen(responses: DataFrame) -> DataFrame:
+    """Decode once and keep the latest usable response per request; the rows
+    are persisted because each job derives several tables from them."""
+    return chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _geo(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ubigeo_responses")
+    return _chosen(read_table(spark, folder, "ubigeo_responses"))
 
 
 def _api(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "api_responses")
+    return _chosen(read_table(spark, folder, "api_responses"))
 
 
 def _all(spark: SparkSession, folder: str) -> DataFrame:
+    return _chosen(read_responses(spark, folder))
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_responses(spark, folder)
 
 
@@ -36,12 +48,12 @@ def _all(spark: SparkSession, folder: str) -> DataFrame:
 
 def recover_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome and recovered JSON payload of every response of both tables."""
-    return payloads.recover_payloads(_all(spark, folder))
+    return payloads.recover_payloads(_raw(spark, folder))
 
 
 def flag_app_shell(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response body is the web application's HTML shell."""
-    return payloads.flag_app_shell(_all(spark, folder))
+    return payloads.flag_app_shell(_raw(spark, folder))
 
 
 # ------------------------------------------------------------ geography
@@ -169,14 +181,14 @@ def land_raw(spark: SparkSession, folder: str, target: str | None = None) -> Dat
     """Land every decoded response in one raw table partitioned by endpoint
     (only responses not landed before), and read the table back."""
     target = target or work_location(spark, "crudo")
-    landing.land_raw(spark, _all(spark, folder), target)
+    landing.land_raw(spark, _raw(spark, folder), target)
     return landing.read_raw(spark, target)
 
 
 def quarantine_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the failed and undecodable responses to a quarantine table and read it back."""
     target = target or work_location(spark, "cuarentena")
-    landing.quarantine(_all(spark, folder)).write.mode("errorifexists").parquet(target)
+    landing.quarantine(_raw(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -196,4 +208,4 @@ def election_crawl(spark: SparkSession, folder: str, output: str | None = None)
     """Build and write the eight election tables, land the raw responses,
     quarantine the failures and write the run manifest; returns the counters."""
     output = output or work_location(spark, "eleccion")
-    return landing.election_crawl(spark, _all(spark, folder), output)
+    return landing.election_crawl(spark, _raw(spark, folder), output)

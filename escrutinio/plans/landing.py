@@ -9,11 +9,13 @@ eight tables from the responses and replaces them on a re-run.
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets
+from escrutinio.sources.responses import chosen_responses
 
 RAW_SCHEMA = "response_id bigint, request_key string, fetched_at timestamp, payload string, endpoint string"
 
@@ -77,7 +79,9 @@ COUNTERS = [
 ]
 
 
-def election_tables(responses: DataFrame) -> dict[str, DataFrame]:
+def election_tables(chosen: DataFrame) -> dict[str, DataFrame]:
+    """The eight tables from the chosen responses."""
+    responses = chosen
     documents = sheets.sheet_documents(responses)
     return {
         "provincias": geo.province_table(responses),
@@ -95,16 +99,17 @@ def election_crawl(spark: SparkSession, responses: DataFrame, output: str) -> Da
     """Write the eight tables as JSON lines (null fields kept, replaced on a
     re-run), land raw responses, quarantine failures, write the manifest, and
     return the run counters as one row."""
-    tables = election_tables(responses)
+    chosen = chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = election_tables(chosen)
     counts = {}
     for name, table in tables.items():
         path = f"{output}/tablas/{name}"
         table.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
         counts[name] = spark.read.text(path).count()
-    counts["departamentos"] = geo.read_departments(responses).count()
-    listed = sheets.read_listing_pages(responses).filter(F.col("id_acta").isNotNull()).select("id_acta")
+    counts["departamentos"] = geo.read_departments(chosen).count()
+    listed = sheets.read_listing_pages(chosen).filter(F.col("id_acta").isNotNull()).select("id_acta")
     summary_ids = spark.read.schema("id_acta bigint").json(f"{output}/tablas/actas_detalle")
-    counts["actas_listado"] = sheets.read_listing_pages(responses).count()
+    counts["actas_listado"] = sheets.read_listing_pages(chosen).count()
     counts["errores_detalle"] = listed.join(summary_ids, "id_acta", "left_anti").count()
     land_raw(spark, responses, f"{output}/crudo")
     quarantine(responses).write.mode("overwrite").parquet(f"{output}/cuarentena")

@@ -57,10 +57,24 @@ def latest_usable(responses: DataFrame, partition_col: Column | None = None) ->
     return rows.filter((F.col("__rank") == 1) & F.col("usable")).drop("__prev_id", "__rank", "__req")
 
 
-def latest_of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The single latest usable response among all requests of ``endpoint``
-    (an endpoint with one fixed request, such as the department list)."""
-    return latest_usable(responses.filter(F.col("endpoint") == endpoint), partition_col=F.col("endpoint"))
+def chosen_responses(responses: DataFrame) -> DataFrame:
+    """The latest usable response of every request: ``response_id, endpoint,
+    request_key, url, fetched_at, intentos, data`` (``data`` a variant).
+
+    Every table of the crawl is derived from these rows, so jobs decode each
+    response once and then filter by endpoint or request key.
+    """
+    return latest_usable(responses).select(
+        "response_id", "endpoint", "request_key", "url", "fetched_at", "intentos", "data"
+    )
+
+
+def latest_of_endpoint(chosen: DataFrame, endpoint: str) -> DataFrame:
+    """The single latest of the chosen responses of ``endpoint`` (an endpoint
+    with one fixed request, such as the department list)."""
+    rows = chosen.filter(F.col("endpoint") == endpoint)
+    order = Window.partitionBy("endpoint").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    return rows.withColumn("__rank", F.row_number().over(order)).filter(F.col("__rank") == 1).drop("__rank")
 
 
 def url_param(name: str) -> Column:
