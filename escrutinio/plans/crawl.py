@@ -209,3 +209,17 @@ def election_crawl(spark: SparkSession, folder: str, output: str | None = None)
     quarantine the failures and write the run manifest; returns the counters."""
     output = output or work_location(spark, "eleccion")
     return landing.election_crawl(spark, _raw(spark, folder), output)
+
+
+# DuckDB SQL over both response tables stating what ``flag_app_shell`` returns.
+APP_SHELL_FLAGS_SQL = """
+WITH b AS (
+  SELECT response_id, lower(substr(body, 1, 3000)) AS h
+  FROM (SELECT response_id, body FROM ubigeo_responses UNION ALL SELECT response_id, body FROM api_responses)
+  WHERE body IS NOT NULL)
+SELECT response_id,
+       contains(h, '<app-root') OR contains(h, '<!doctype html')
+       OR (contains(h, '<html') AND contains(h, 'main-'))
+       OR (contains(h, 'runtime') AND contains(h, 'polyfills')) AS app_shell
+FROM b
+"""

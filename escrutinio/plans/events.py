@@ -167,3 +167,53 @@ def product_view_counts(spark: SparkSession, folder: str, output: str | None = N
 def event_count_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every count update the stream emitted, one per key and micro-batch."""
     return shop.count_updates(spark, _run_stream(spark, folder, output))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the landed tables (registered as views under their names),
+# stating what the queries above return.
+
+CONSUMER_LAG_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM consumer_commits),
+ranked AS (
+  SELECT group_id, topic, partition, committed_offset,
+         row_number() OVER (PARTITION BY group_id, topic, partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rk
+  FROM commits),
+latest AS (SELECT group_id, topic, partition, committed_offset AS current_offset FROM ranked WHERE rk = 1),
+ends AS (SELECT topic, partition, max("offset") + 1 AS log_end_offset FROM event_log GROUP BY topic, partition),
+groups AS (SELECT DISTINCT group_id, topic FROM commits)
+SELECT g.group_id, g.topic, e.partition, l.current_offset, e.log_end_offset,
+       e.log_end_offset - l.current_offset AS lag
+FROM groups g
+JOIN ends e ON e.topic = g.topic
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic AND l.partition = e.partition
+"""
+
+TALLY_TOPIC_REPLAY_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", decode(key) AS k, decode(value) AS v
+           FROM event_log WHERE topic = 'votos-mesa')
+SELECT partition, "offset",
+       CASE WHEN k IS NULL AND strpos(v, ':') > 0 THEN substr(v, 1, strpos(v, ':') - 1) ELSE k END AS key,
+       CASE WHEN k IS NULL AND strpos(v, ':') > 0 THEN substr(v, strpos(v, ':') + 1) ELSE v END AS value
+FROM r
+"""
+
+SPLIT_KEYED_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", decode(value) AS v
+           FROM event_log WHERE topic = 'votos-mesa' AND key IS NULL)
+SELECT partition, "offset", substr(v, 1, strpos(v, ':') - 1) AS key, substr(v, strpos(v, ':') + 1) AS value
+FROM r WHERE strpos(v, ':') > 0
+"""
+
+TALLY_LOG_RECORDS_SQL = """
+SELECT DISTINCT partition, "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM event_log WHERE topic = 'votos-mesa'
+"""
+
+TALLY_LOG_PREVIEW_SQL = """
+SELECT partition, "offset", key, value FROM (
+  SELECT DISTINCT partition, "offset", decode(key) AS key, decode(value) AS value
+  FROM event_log WHERE topic = 'votos-mesa')
+ORDER BY "offset", partition LIMIT 6
+"""

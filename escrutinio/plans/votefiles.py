@@ -182,3 +182,11 @@ def tally_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from escrutinio.plans.crawl import vote_tally
 
     return tally.tally_reconciliation(vote_tally(spark, folder), file_tally(_lines(spark, folder)))
+
+
+# DuckDB SQL over ``vote_lines`` stating what ``scan_jsonl`` returns: lines
+# holding something besides Unicode white space.
+NON_BLANK_LINES_SQL = """
+SELECT DISTINCT file, line_no, line FROM vote_lines
+WHERE NOT regexp_matches(line, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*$')
+"""
