@@ -168,3 +168,49 @@ def test_deep_clean_is_idempotent():
     once = rec.clean_value(value)
     assert once == {"a": "x", "c": [{}], "e": {}, "f": 0, "g": False}
     assert rec.clean_value(once) == once
+
+
+def py_vote(record):
+    """Department, party and votes of one record, by the tally rules."""
+    if not isinstance(record, dict):
+        return None
+    name = record.get("nombre_departamento")
+    name = name.strip(WHITESPACE) if isinstance(name, str) else ("DESCONOCIDO" if name is None else json.dumps(name))
+    party = record.get("nagrupacion_politica")
+    if not party or (isinstance(party, (int, float)) and not isinstance(party, bool) and party == 0):
+        desc = record.get("descripcion")
+        party = desc.strip(WHITESPACE) if isinstance(desc, str) else ("VOTOS BLANCOS/NULOS" if desc is None else json.dumps(desc))
+    elif not isinstance(party, str):
+        party = "true" if party is True else json.dumps(party)
+    votes = record.get("nvotos")
+    if isinstance(votes, bool):
+        votes = int(votes)
+    elif isinstance(votes, float):
+        votes = int(votes) if votes == votes and abs(votes) != float("inf") else 0
+    elif isinstance(votes, str):
+        text = votes.strip(WHITESPACE)
+        votes = int(text) if text and (text.lstrip("+-").isascii() and text.lstrip("+-").isdigit()) and text.count("+") + text.count("-") <= 1 and text[0] in "+-0123456789" else 0
+    elif not isinstance(votes, int):
+        votes = 0
+    return name, party, votes
+
+
+def test_clean_and_tally_matches_sequential(spark, small, tmp_path):
+    from escrutinio.plans import votefiles
+
+    pdf = read_table(spark, small, "vote_lines").toPandas()
+    expected = {}
+    for _, group in pdf.groupby("file"):
+        group = group.drop_duplicates(["line_no"]).sort_values("line_no")
+        records, _, _ = sequential_clean(list(zip(group.line_no, group.line)))
+        for _, _, value in records:
+            mapped = py_vote(value)
+            if mapped:
+                expected[mapped[:2]] = expected.get(mapped[:2], 0) + mapped[2]
+    out = str(tmp_path / "run")
+    got = {(r.nombre_departamento, r.partido): r.votos for r in votefiles.clean_and_tally(spark, small, out).collect()}
+    assert got == expected
+    lines = [r.value for r in spark.read.text(f"{out}/conteo").collect()]
+    assert [tuple(line.split("\t")[:2]) for line in lines] == sorted(expected)
+    consolidated = spark.read.json(f"{out}/votos_consolidados")
+    assert consolidated.count() == rec.repair_split_records(read_table(spark, small, "vote_lines")).count()
