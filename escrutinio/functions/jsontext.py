@@ -14,7 +14,7 @@ canonical one-line form of the value at no extra cost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.text import strip_json_ws
@@ -48,13 +48,7 @@ def _quote(text: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
 
 
-def json_value(text: Column) -> Column:
-    """Compact one-line JSON of ``text`` when it is exactly one JSON value, else null.
-
-    Non-ASCII characters are kept as they are; ``\\uXXXX`` escapes are decoded.
-    A JSON ``null`` gives the text ``null`` (not SQL NULL).
-    """
-    arr = _wrapped(text)
+def _value_from(arr: Column, text: Column) -> Column:
     ok = F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARKER)), F.lit(False))
     first = F.get(arr, 0)
     trimmed = strip_json_ws(text)
@@ -69,6 +63,28 @@ def json_value(text: Column) -> Column:
     )
 
 
+def json_value(text: Column) -> Column:
+    """Compact one-line JSON of ``text`` when it is exactly one JSON value, else null.
+
+    Non-ASCII characters are kept as they are; ``\\uXXXX`` escapes are decoded.
+    A JSON ``null`` gives the text ``null`` (not SQL NULL).  Prefer
+    ``with_json_value`` on a DataFrame: it parses each text once.
+    """
+    return _value_from(_wrapped(text), text)
+
+
+def with_json_value(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add column ``out`` = ``json_value(text)``, parsing each text once.
+
+    The parsed array is staged as its own column, so the several tests made
+    on it do not parse the text again when the projection runs interpreted.
+    """
+    staged = df.withColumn("__json_text", text).withColumn("__json_arr", _wrapped(F.col("__json_text")))
+    return staged.withColumn(out, _value_from(F.col("__json_arr"), F.col("__json_text"))).drop(
+        "__json_text", "__json_arr"
+    )
+
+
 def is_json_object_text(canonical: Column) -> Column:
     """True for canonical JSON text (from ``json_value``) that is an object."""
     return F.coalesce(canonical.startswith("{"), F.lit(False))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.html import looks_like_app_shell, plain_body, unescaped_body
-from escrutinio.functions.jsontext import json_value
+from escrutinio.functions.jsontext import with_json_value
 from escrutinio.functions.text import strip_ws
 
 _ENVELOPE = r'(?s)(\{"success"\s*:\s*(true|false).*?\})\s*$'
@@ -52,7 +52,7 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("no_json"))
     )
     candidate = F.when(rule == "direct", t).when(rule == "pre", pre).when(rule == "envelope", envelope)
-    step = step.withColumn("__rule", rule).withColumn("payload", json_value(candidate))
+    step = with_json_value(step.withColumn("__rule", rule), candidate, "payload")
     outcome = (
         F.when(F.col("__rule").isin("no_body", "app_shell", "no_json"), F.col("__rule"))
         .when(F.col("payload").isNull(), F.lit("bad_json"))

@@ -7,6 +7,7 @@ summed into the vote tally by department and party.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,13 +138,17 @@ def clean_and_tally(spark: SparkSession, folder: str, output: str | None = None)
     Returns the tally.
     """
     output = output or work_location(spark, "limpieza_y_conteo")
-    lines = _lines(spark, folder)
-    publish_partitions(consolidated_votes(lines), f"{output}/votos_consolidados", "worker")
-    stats = rec.cleaning_stats(rec.repair_outcomes(lines), [])
+    # The repair runs once; the consolidated set, the counters and the tally
+    # all read its outcomes.
+    outcomes = rec.repair_outcomes(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = outcomes.filter(F.col("kind") == "record").select("file", "first_line_no", "last_line_no", "record")
+    consolidated = records.select(worker_of().alias("worker"), "file", "first_line_no", "record")
+    publish_partitions(consolidated, f"{output}/votos_consolidados", "worker")
+    stats = rec.cleaning_stats(outcomes, [])
     stats.withColumn("worker", worker_of()).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("worker").json(f"{output}/estadisticas")
-    result = file_tally(lines)
+    result = tally.sum_votes(tally.normalize_records(records, "record"), ["nombre_departamento", "partido"])
     write_tsv(
         result,
         f"{output}/conteo",
