@@ -4,6 +4,7 @@ keyed tally topic, and consumer positions."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,18 @@ def enrich_events(spark: SparkSession, folder: str, rejects_path: str | None = N
     return enriched
 
 
+def _decoded_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded events with their append time, kept for jobs that read them in
+    several branches (running counts join per-second totals back)."""
+    return ev.decoded_with_arrival(_log(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def running_count_history(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.running_count_history(ev.decoded_with_arrival(_log(spark, folder)))
+    return ev.running_count_history(_decoded_once(spark, folder))
 
 
 def format_stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.format_stream_lines(ev.decoded_with_arrival(_log(spark, folder)))
+    return ev.format_stream_lines(_decoded_once(spark, folder))
 
 
 def split_keyed_messages(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
