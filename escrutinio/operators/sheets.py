@@ -371,3 +371,22 @@ def pending_requests(responses: DataFrame) -> DataFrame:
         F.lit("detail").alias("kind"), "request_key", "ubigeo_distrito", F.lit(None).cast("bigint").alias("pagina"), "id_acta"
     )
     return missing_pages.unionByName(missing_details)
+
+
+def participation_by_district(responses: DataFrame) -> DataFrame:
+    """Turnout per listing district over its fetched sheets: sheets, eligible
+    voters, attendees, votes cast and valid votes, and attendees over eligible
+    voters.  A sheet listed under a district counts there once per listing."""
+    summary = sheet_summary(sheet_documents(responses))
+    listed = listing_geography(responses).select("id_acta", "ubigeo_departamento", "nombre_departamento", "ubigeo_distrito", "nombre_distrito")
+    rows = listed.join(summary, "id_acta")
+    per = rows.groupBy("ubigeo_departamento", "nombre_departamento", "ubigeo_distrito", "nombre_distrito").agg(
+        F.count(F.lit(1)).cast("bigint").alias("actas"),
+        F.sum("total_electores_habiles").cast("bigint").alias("electores_habiles"),
+        F.sum("total_asistentes").cast("bigint").alias("asistentes"),
+        F.sum("total_votos_emitidos").cast("bigint").alias("votos_emitidos"),
+        F.sum("total_votos_validos").cast("bigint").alias("votos_validos"),
+    )
+    return per.withColumn(
+        "participacion", F.when(F.col("electores_habiles") > 0, F.col("asistentes") / F.col("electores_habiles"))
+    )

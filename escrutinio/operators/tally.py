@@ -177,3 +177,18 @@ def tally_reconciliation(from_responses: DataFrame, from_files: DataFrame) -> Da
         va.alias("votos_archivos"),
         (va - vr).alias("diferencia"),
     )
+
+
+def party_share(tally: DataFrame) -> DataFrame:
+    """Each party's share of its department's votes (``share`` in 0..1; null
+    when the department has no votes).  The window is per department over the
+    tally, which has one row per department and party."""
+    by_department = Window.partitionBy("nombre_departamento")
+    total = F.sum("votos").over(by_department)
+    return tally.select(
+        "nombre_departamento",
+        "partido",
+        "votos",
+        total.cast("bigint").alias("votos_departamento"),
+        F.when(total > 0, F.col("votos") / total).alias("share"),
+    )

@@ -223,3 +223,13 @@ SELECT response_id,
        OR (contains(h, 'runtime') AND contains(h, 'polyfills')) AS app_shell
 FROM b
 """
+
+
+def party_share_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Each party's share of the votes of its department, from the fetched sheets."""
+    return tally.party_share(vote_tally(spark, folder))
+
+
+def participation_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnout per district over the fetched tally sheets."""
+    return sheets.participation_by_district(_all(spark, folder))

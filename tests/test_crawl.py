@@ -144,3 +144,25 @@ def test_merge_pairs_and_sorted_tally(spark, small):
     ordered = votefiles.sorted_tally(spark, small).orderBy("posicion").collect()
     keys = [(r.nombre_departamento, r.partido) for r in ordered]
     assert keys == sorted(keys) and [r.posicion for r in ordered] == list(range(1, len(keys) + 1))
+
+
+def test_party_share(spark, small):
+    rows = crawl.party_share_by_department(spark, small).collect()
+    totals = {}
+    for r in rows:
+        totals.setdefault(r.nombre_departamento, [0.0, r.votos_departamento])
+        totals[r.nombre_departamento][0] += r.share or 0.0
+        assert r.votos <= r.votos_departamento
+    for share, votes in totals.values():
+        assert votes == 0 or abs(share - 1.0) < 1e-9
+
+
+def test_participation_adds_up(spark, small):
+    per = crawl.participation_by_district(spark, small)
+    listed = crawl.read_listing_pages(spark, small).filter("id_acta is not null")
+    summary = crawl.sheet_summary(spark, small)
+    districts = crawl.district_table(spark, small).select("ubigeo_distrito")
+    joined = listed.join(districts, "ubigeo_distrito").join(summary, "id_acta")
+    assert per.agg({"actas": "sum"}).first()[0] == joined.count()
+    expected = joined.agg({"total_asistentes": "sum"}).first()[0]
+    assert per.agg({"asistentes": "sum"}).first()[0] == expected
