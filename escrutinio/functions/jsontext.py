@@ -95,9 +95,25 @@ def object_keys(canonical: Column) -> Column:
     return F.json_object_keys(canonical)
 
 
+# A bare NaN, Infinity or -Infinity in value position (after ':', '[' or ',')
+# and outside string literals (an even number of unescaped quotes follows).
+_NON_FINITE = (
+    r"([:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,\]\}])"
+    r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)'
+)
+
+
 def as_variant(canonical: Column) -> Column:
-    """Variant value of canonical JSON text, for typed access to its members."""
-    return F.try_parse_json(canonical)
+    """Variant value of canonical JSON text, for typed access to its members.
+
+    Spark's variant parser rejects NaN and Infinity, which JSON text may hold
+    here; such a value is read with those numbers as null instead of being
+    lost whole.
+    """
+    return F.coalesce(
+        F.try_parse_json(canonical),
+        F.try_parse_json(F.regexp_replace(canonical, _NON_FINITE, "$1null")),
+    )
 
 
 def variant_kind(value: Column) -> Column:

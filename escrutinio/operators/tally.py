@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from escrutinio.functions.jsontext import variant_kind
+from escrutinio.functions.jsontext import as_variant, variant_kind
 from escrutinio.functions.text import is_integer_text, strip_ws, split_first
 
 UNKNOWN_DEPARTMENT = "DESCONOCIDO"
@@ -107,7 +107,7 @@ def normalize_records(records: DataFrame, record_col: str = "record") -> DataFra
     Rows whose record is not a JSON object are dropped.  Other columns are kept.
     """
     rec = F.col(record_col)
-    value = F.try_parse_json(rec)
+    value = as_variant(rec)
     is_obj = F.coalesce(rec.startswith("{"), F.lit(False))
     kept = records.filter(is_obj).withColumn("__v", value)
     v = F.col("__v")

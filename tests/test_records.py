@@ -214,3 +214,16 @@ def test_clean_and_tally_matches_sequential(spark, small, tmp_path):
     assert [tuple(line.split("\t")[:2]) for line in lines] == sorted(expected)
     consolidated = spark.read.json(f"{out}/votos_consolidados")
     assert consolidated.count() == rec.repair_split_records(read_table(spark, small, "vote_lines")).count()
+
+
+def test_non_finite_votes_keep_the_record(spark):
+    from escrutinio.operators import tally
+
+    # Made-up vote records for the test: non-finite counts Python's json accepts.
+    rows = [
+        ("f", 1, '{"nombre_departamento": " LIMA ", "nvotos": NaN, "nagrupacion_politica": 3}'),
+        ("f", 2, '{"nombre_departamento": "LIMA", "nvotos": -Infinity, "descripcion": "texto, NaN, fin"}'),
+    ]
+    df = spark.createDataFrame(rows, "file string, line_no long, record string")
+    got = {r.line_no: (r.nombre_departamento, r.partido, r.votos) for r in tally.normalize_records(df).collect()}
+    assert got == {1: ("LIMA", "3", 0), 2: ("LIMA", "texto, NaN, fin", 0)}
