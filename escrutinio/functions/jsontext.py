@@ -90,11 +90,6 @@ def is_json_object_text(canonical: Column) -> Column:
     return F.coalesce(canonical.startswith("{"), F.lit(False))
 
 
-def object_keys(canonical: Column) -> Column:
-    """Top-level keys of canonical JSON object text (duplicates included)."""
-    return F.json_object_keys(canonical)
-
-
 # A bare NaN, Infinity or -Infinity in value position (after ':', '[' or ',')
 # and outside string literals (an even number of unescaped quotes follows).
 _NON_FINITE = (

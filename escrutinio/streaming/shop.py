@@ -4,7 +4,8 @@ The source is the message log as a Parquet table read as a file stream (new
 files of the log become new micro-batches).  Two queries share it:
 
 * a stateless query writes the RECIBIDO, FILTRADO and TRANSFORMADO lines of
-  every event and the rejected records (file sinks, exactly once);
+  every event and the rejected records, each micro-batch under its batch id
+  (a replayed batch replaces its own output, so each line is written once);
 * a stateful query counts events per type and product views per product.
   Both counters are one aggregation keyed by (counter, key), so Spark's state
   store holds one row per key.  Every micro-batch appends its updated counts,
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,34 +67,10 @@ def counter_rows(decoded: DataFrame) -> DataFrame:
     return accepted.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("p.*")
 
 
-def _write_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "counter", "key", F.col("count").alias("total"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
-def run_shop_stream(
-    spark: SparkSession,
-    log_path: str,
-    output: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Run the stream over everything available now and stop.
-
-    ``output`` holds ``lines/``, ``rejects/``, ``updates/`` and the
-    checkpoints; running again continues from the checkpoints.
-    """
-    records = shop_records(log_stream(spark, log_path, max_files_per_trigger))
-    decoded = ev.decode_shop_events(records.withColumnRenamed("timestamp", "arrival"))
-
-    accepted = decoded.filter(F.col("reason").isNull())
+def stream_lines(batch: DataFrame) -> DataFrame:
+    """The RECIBIDO, FILTRADO and TRANSFORMADO lines of decoded records:
+    ``partition, offset, tag, line``."""
+    accepted = batch.filter(F.col("reason").isNull())
     enriched = ev.enrich(accepted)
     sep = F.lit(" | ")
     show = ev._show
@@ -126,21 +104,67 @@ def run_shop_stream(
     ).select("partition", "offset", F.explode(F.filter("lines", lambda x: x.isNotNull())).alias("l")).select(
         "partition", "offset", "l.tag", "l.line"
     )
-    rejects = decoded.filter(F.col("reason").isNotNull() | F.col("event").isNull()).select(
+    return lines
+
+
+def stream_rejects(batch: DataFrame) -> DataFrame:
+    """Records that do not decode, or decode without an event type."""
+    return batch.filter(F.col("reason").isNotNull() | F.col("event").isNull()).select(
         "partition", "offset", "value", F.coalesce(F.col("reason"), F.lit("null_event")).alias("reason")
     )
 
+
+def _write_lines_and_rejects(output: str):
+    """Write one micro-batch's lines and rejects under its batch id; a replayed
+    batch replaces its own output."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        for name, rows in (("lines", stream_lines(batch)), ("rejects", stream_rejects(batch))):
+            (
+                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(f"{output}/{name}")
+            )
+        batch.unpersist()
+
+    return write
+
+
+def _write_updates(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "counter", "key", F.col("count").alias("total"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    return write
+
+
+def run_shop_stream(
+    spark: SparkSession,
+    log_path: str,
+    output: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Run the stream over everything available now and stop.
+
+    ``output`` holds ``lines/``, ``rejects/``, ``updates/`` and the
+    checkpoints; running again continues from the checkpoints.
+    """
+    records = shop_records(log_stream(spark, log_path, max_files_per_trigger))
+    decoded = ev.decode_shop_events(records.withColumnRenamed("timestamp", "arrival"))
+
     queries = [
-        lines.writeStream.format("parquet")
-        .option("path", f"{output}/lines")
+        decoded.writeStream.foreachBatch(_write_lines_and_rejects(output))
         .option("checkpointLocation", f"{output}/_checkpoints/lines")
         .trigger(availableNow=True)
         .start(),
-        rejects.writeStream.format("parquet")
-        .option("path", f"{output}/rejects")
-        .option("checkpointLocation", f"{output}/_checkpoints/rejects")
-        .trigger(availableNow=True)
-        .start(),
         counter_rows(decoded)
         .groupBy("counter", "key")
         .count()
