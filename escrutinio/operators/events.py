@@ -68,12 +68,8 @@ def _member_kinds(df: DataFrame) -> DataFrame:
     """Stage the parsed document and each member (as a variant and its kind)
     as columns, so the JSON text is parsed once per record."""
     df = df.withColumn("__doc", F.try_parse_json(F.col("value")))
-    for name in EVENT_MEMBERS:
-        member = F.try_variant_get(F.col("__doc"), "$." + name, "variant")
-        df = df.withColumn("__m_" + name, member)
-    for name in EVENT_MEMBERS:
-        df = df.withColumn("__k_" + name, variant_kind(F.col("__m_" + name)))
-    return df
+    df = df.withColumns({"__m_" + m: F.try_variant_get(F.col("__doc"), "$." + m, "variant") for m in EVENT_MEMBERS})
+    return df.withColumns({"__k_" + m: variant_kind(F.col("__m_" + m)) for m in EVENT_MEMBERS})
 
 
 def _text_member(name: str) -> tuple[Column, Column]:
