@@ -111,21 +111,20 @@ def as_variant(canonical: Column) -> Column:
     )
 
 
+# Coarse JSON kinds by the leading word of a variant's schema; any other
+# schema (BIGINT, DECIMAL, DOUBLE, ...) is a number.
+_KIND_OF_SCHEMA = (("VOID", "null"), ("BOOLEAN", "boolean"), ("STRING", "string"), ("ARRAY", "array"), ("OBJECT", "object"))
+
+
 def variant_kind(value: Column) -> Column:
     """Coarse JSON type of a variant: null, boolean, number, string, array, object.
 
-    SQL NULL (an absent member) gives ``absent``.
+    SQL NULL (an absent member) gives ``absent``.  The schema is computed once
+    and looked up in a map, so the kind costs one schema per value.
     """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .otherwise(F.lit("number"))
-    )
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA for x in pair])
+    head = F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1)
+    return F.when(value.isNull(), F.lit("absent")).otherwise(F.coalesce(F.element_at(kinds, head), F.lit("number")))
 
 
 def member(value: Column, name: str, target: str = "variant") -> Column:

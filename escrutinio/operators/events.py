@@ -96,7 +96,8 @@ def _price() -> tuple[Column, Column]:
 def decode_shop_events(records: DataFrame) -> DataFrame:
     """Decode each shop-event record (``value`` text).
 
-    Adds the seven event columns and ``reason`` (null when the record decodes);
+    Adds ``reason`` (null when the record decodes) and the seven event
+    columns, which hold the decoded values on rows whose reason is null;
     the event's ``timestamp`` member replaces any column of that name.  A value
     decodes when it begins with one JSON object holding only the seven members;
     text after the object is ignored and the last of repeated members wins.
@@ -120,7 +121,9 @@ def decode_shop_events(records: DataFrame) -> DataFrame:
         .when(bad_price, F.lit("bad_price"))
     )
     out = staged.withColumn("reason", reason)
-    members = [F.when(F.col("reason").isNull(), price if m == "price" else texts[m][0]).alias(m) for m in EVENT_MEMBERS]
+    # Member values are meaningful only where ``reason`` is null; callers
+    # keep those rows.
+    members = [(price if m == "price" else texts[m][0]).alias(m) for m in EVENT_MEMBERS]
     keep = [c for c in records.columns if c not in EVENT_MEMBERS]
     return out.select(*keep, "reason", *members)
 
