@@ -176,7 +176,7 @@ def event_count_updates(spark: SparkSession, folder: str, output: str | None = N
     return shop.count_updates(spark, _run_stream(spark, folder, output))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the landed tables (registered as views under their names),
 # stating what the queries above return.
 
