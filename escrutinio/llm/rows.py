@@ -48,6 +48,8 @@ def map_partitions(
         if out:
             yield _batch(out, schema)
 
+    # Only positions count, so input columns may share a name.
+    frame = frame.toDF(*(f"_{at}" for at in range(len(frame.columns))))
     return frame.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
