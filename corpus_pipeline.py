@@ -14,7 +14,7 @@ from escrutinio.llm.linechunks import drop_repeated_chunks
 from escrutinio.llm.neardup import near_duplicates
 from escrutinio.llm.packing import pack_documents
 from escrutinio.llm.quality import quality_rules
-from escrutinio.llm.stages import settle
+from escrutinio.sinks import settle
 from escrutinio.sources.tables import read_table
 
 

@@ -34,9 +34,23 @@ STRICT_OPTIONS = {
     "allowNonNumericNumbers": "true",
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    # Numbers and strings of any length are JSON.
+    "maxNumLen": str((1 << 31) - 1),
+    "maxStringLen": str((1 << 31) - 1),
 }
 
 
+def _outside_strings(text: Column) -> Column:
+    """JSON text with its string literals emptied.  Neither pattern nests, so long text is safe."""
+    return F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), r'"[^"]*"', '""')
+
+
+def _foreign_literal(text: Column) -> Column:
+    """True for infinities that the parser reads but JSON text must not hold: +Infinity and INF."""
+    suspect = text.contains("INF") | text.contains("+Infinity")
+    return F.when(suspect, _outside_strings(text).rlike(r"INF|\+Infinity")).otherwise(F.lit(False))
+
+
 def _wrapped(text: Column) -> Column:
     return F.from_json(
         F.concat(F.lit("["), text, F.lit("," + _END_JSON + "]")), "array<string>", STRICT_OPTIONS
@@ -49,7 +63,7 @@ def _quote(text: Column) -> Column:
 
 
 def _value_from(arr: Column, text: Column) -> Column:
-    ok = F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARKER)), F.lit(False))
+    ok = F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARKER)) & ~_foreign_literal(text), F.lit(False))
     first = F.get(arr, 0)
     trimmed = strip_json_ws(text)
     return (
@@ -63,19 +77,11 @@ def _value_from(arr: Column, text: Column) -> Column:
     )
 
 
-def json_value(text: Column) -> Column:
-    """Compact one-line JSON of ``text`` when it is exactly one JSON value, else null.
-
-    Non-ASCII characters are kept as they are; ``\\uXXXX`` escapes are decoded.
-    A JSON ``null`` gives the text ``null`` (not SQL NULL).  Prefer
-    ``with_json_value`` on a DataFrame: it parses each text once.
-    """
-    return _value_from(_wrapped(text), text)
-
-
 def with_json_value(df: DataFrame, text: Column, out: str) -> DataFrame:
-    """Add column ``out`` = ``json_value(text)``, parsing each text once.
+    """Add column ``out``: compact one-line JSON where ``text`` is exactly one JSON value, else null.
 
+    Non-ASCII characters are kept as they are; ``\\uXXXX`` escapes are decoded.
+    A JSON ``null`` gives the text ``null`` (not SQL NULL).
     The parsed array is staged as its own column, so the several tests made
     on it do not parse the text again when the projection runs interpreted.
     """
@@ -86,29 +92,43 @@ def with_json_value(df: DataFrame, text: Column, out: str) -> DataFrame:
 
 
 def is_json_object_text(canonical: Column) -> Column:
-    """True for canonical JSON text (from ``json_value``) that is an object."""
+    """True for canonical JSON text (from ``with_json_value``) that is an object."""
     return F.coalesce(canonical.startswith("{"), F.lit(False))
 
 
-# A bare NaN, Infinity or -Infinity in value position (after ':', '[' or ',')
-# and outside string literals (an even number of unescaped quotes follows).
-_NON_FINITE = (
-    r"([:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,\]\}])"
-    r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)'
-)
+# Numbers that Spark's other JSON functions can't read: not finite, or hundreds of digits long.
+_UNREADABLE = r"-?(?:NaN|Infinity|[0-9][0-9.eE+-]{399,})"
+# Stand-ins for escaped characters; JSON text never holds raw control characters inside strings.
+_BACKSLASH, _QUOTE = "\u0001", "\u0002"
+
+
+def readable(canonical: Column) -> Column:
+    """The same JSON text with unreadable numbers as null; text inside strings stays.
+
+    Without escapes, the pieces between quotes are by turns outside and inside
+    strings, which needs no pattern over the whole text.
+    """
+    plain = F.replace(F.replace(canonical, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    pieces = F.transform(
+        F.split(plain, '"'),
+        lambda piece, at: F.when(at % 2 == 0, F.regexp_replace(piece, _UNREADABLE, "null")).otherwise(piece),
+    )
+    joined = F.array_join(pieces, '"')
+    return F.replace(F.replace(joined, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
 
 
 def as_variant(canonical: Column) -> Column:
     """Variant value of canonical JSON text, for typed access to its members.
 
-    Spark's variant parser rejects NaN and Infinity, which JSON text may hold
-    here; such a value is read with those numbers as null instead of being
-    lost whole.
+    Spark's variant parser rejects NaN and infinities, which JSON text may hold
+    here; such numbers are read as null instead of losing the whole value.
     """
-    return F.coalesce(
-        F.try_parse_json(canonical),
-        F.try_parse_json(F.regexp_replace(canonical, _NON_FINITE, "$1null")),
-    )
+    return F.coalesce(F.try_parse_json(canonical), F.try_parse_json(readable(canonical)))
+
+
+def object_keys(canonical: Column) -> Column:
+    """Top-level keys of a JSON object text."""
+    return F.coalesce(F.json_object_keys(canonical), F.json_object_keys(readable(canonical)))
 
 
 # Coarse JSON kinds by the leading word of a variant's schema; any other

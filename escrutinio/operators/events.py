@@ -2,8 +2,7 @@
 count.
 
 A log table holds what a broker topic holds: ``topic, partition, offset, key,
-value, timestamp``.  Copies of a record (same topic, partition and offset)
-count once.  Shop events are JSON objects with seven members; the keyed tally
+value, timestamp``.  A record is known by its topic, partition and offset.  Shop events are JSON objects with seven members; the keyed tally
 topic holds ``mesa=<n> votos=<n>`` values, some sent unkeyed as
 ``DEPARTMENT:value`` text.
 
@@ -36,7 +35,6 @@ ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,
 def log_records(log: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of ``topic`` (all topics when None) with key and value as UTF-8 text."""
     rows = log if topic is None else log.filter(F.col("topic") == topic)
-    rows = rows.dropDuplicates(["topic", "partition", "offset"])
     return rows.select(
         "topic",
         "partition",

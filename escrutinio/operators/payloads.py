@@ -22,7 +22,8 @@ from escrutinio.functions.html import looks_like_app_shell, plain_body, unescape
 from escrutinio.functions.jsontext import with_json_value
 from escrutinio.functions.text import strip_ws
 
-_ENVELOPE = r'(?s)(\{"success"\s*:\s*(true|false).*?\})\s*$'
+# Where a response document begins inside other text.
+_DOCUMENT_START = r'\{"success"\s*:\s*(?:true|false)'
 
 
 def flag_app_shell(responses: DataFrame) -> DataFrame:
@@ -41,14 +42,15 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     step = plain.unionByName(coded)
     t = F.col("__u.text")
     pre = F.col("__u.pre")
-    envelope = F.regexp_extract(t, _ENVELOPE, 1)
+    begins = F.regexp_instr(t, F.lit(_DOCUMENT_START))
+    envelope = F.when((begins > 0) & t.endswith("}"), F.substring(t, begins, F.length(t)))
     starts_json = t.startswith("{") | t.startswith("[")
     rule = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(starts_json, F.lit("direct"))
         .when(pre.isNotNull(), F.lit("pre"))
         .when(looks_like_app_shell(t), F.lit("app_shell"))
-        .when(envelope != "", F.lit("envelope"))
+        .when(envelope.isNotNull(), F.lit("envelope"))
         .otherwise(F.lit("no_json"))
     )
     candidate = F.when(rule == "direct", t).when(rule == "pre", pre).when(rule == "envelope", envelope)

@@ -373,12 +373,43 @@ def pending_requests(responses: DataFrame) -> DataFrame:
     return missing_pages.unionByName(missing_details)
 
 
+def pending_details(chosen: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Listed sheets without a usable detail, per listing district, with what was tried.
+
+    ``chosen`` holds the usable responses and ``attempts`` all of them.  Columns
+    ``ubigeo_distrito, id_acta, request_key, intentos, ultimo_status``.
+    """
+    listed = (
+        read_listing_pages(chosen)
+        .filter(F.col("id_acta").isNotNull())
+        .select("ubigeo_distrito", "id_acta")
+        .distinct()
+        .withColumn("request_key", F.format_string("raw/actas/detalle/%d.json", "id_acta"))
+    )
+    tried = (
+        attempts.filter(F.col("request_key").rlike(DETAIL_KEY))
+        .groupBy("request_key")
+        .agg(
+            F.count(F.lit(1)).alias("intentos"),
+            F.max_by("status", F.struct("fetched_at", "response_id")).alias("ultimo_status"),
+        )
+    )
+    missing = listed.join(chosen.filter(F.col("request_key").rlike(DETAIL_KEY)), "request_key", "left_anti")
+    return missing.join(tried, "request_key", "left").select(
+        "ubigeo_distrito",
+        "id_acta",
+        "request_key",
+        F.coalesce("intentos", F.lit(0)).cast("bigint").alias("intentos"),
+        "ultimo_status",
+    )
+
+
 def participation_by_district(responses: DataFrame) -> DataFrame:
     """Turnout per listing district over its fetched sheets: sheets, eligible
     voters, attendees, votes cast and valid votes, and attendees over eligible
-    voters.  A sheet listed under a district counts there once per listing."""
+    voters.  A sheet counts once in each district that lists it."""
     summary = sheet_summary(sheet_documents(responses))
-    listed = listing_geography(responses).select("id_acta", "ubigeo_departamento", "nombre_departamento", "ubigeo_distrito", "nombre_distrito")
+    listed = listing_geography(responses).select("id_acta", "ubigeo_departamento", "nombre_departamento", "ubigeo_distrito", "nombre_distrito").distinct()
     rows = listed.join(summary, "id_acta")
     per = rows.groupBy("ubigeo_departamento", "nombre_departamento", "ubigeo_distrito", "nombre_distrito").agg(
         F.count(F.lit(1)).cast("bigint").alias("actas"),

@@ -69,36 +69,38 @@ def sum_votes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("votos").cast("bigint").alias("votos"))
 
 
-def vote_tally_from_options(geo_options: DataFrame) -> DataFrame:
-    """Tally by department name and party from geography-stamped ballot options."""
+def option_votes(options: DataFrame) -> DataFrame:
+    """Sheet, party and votes of every ballot option: all that a tally moves between tasks."""
     opt = F.col("option")
-    mapped = geo_options.select(
-        *map_vote(
-            F.col("nombre_departamento"),
-            F.try_variant_get(opt, "$.nagrupacionPolitica", "variant"),
-            F.try_variant_get(opt, "$.descripcion", "variant"),
-            F.try_variant_get(opt, "$.nvotos", "variant"),
-        )
+    party = party_name(
+        F.try_variant_get(opt, "$.nagrupacionPolitica", "variant"), F.try_variant_get(opt, "$.descripcion", "variant")
+    )
+    votes = vote_count(F.try_variant_get(opt, "$.nvotos", "variant"))
+    return options.select("request_id", party.alias("partido"), votes.alias("votos"))
+
+
+def vote_tally_from_options(options: DataFrame, listings: DataFrame) -> DataFrame:
+    """Tally by department name and party from ballot options and the sheets' listings."""
+    places = listings.select(
+        F.col("id_acta").alias("request_id"), department_name(F.col("nombre_departamento")).alias("nombre_departamento")
     )
-    return sum_votes(mapped, ["nombre_departamento", "partido"])
+    return sum_votes(option_votes(options).join(places, "request_id"), ["nombre_departamento", "partido"])
 
 
-def vote_tally_by_district_from_options(geo_options: DataFrame) -> DataFrame:
+def vote_tally_by_district_from_options(options: DataFrame, listings: DataFrame) -> DataFrame:
     """Tally by listing district and party, carrying the department name."""
-    opt = F.col("option")
-    mapped = geo_options.select(
+    places = listings.select(
+        F.col("id_acta").alias("request_id"),
         "ubigeo_distrito",
-        *map_vote(
-            F.col("nombre_departamento"),
-            F.try_variant_get(opt, "$.nagrupacionPolitica", "variant"),
-            F.try_variant_get(opt, "$.descripcion", "variant"),
-            F.try_variant_get(opt, "$.nvotos", "variant"),
-        ),
+        department_name(F.col("nombre_departamento")).alias("nombre_departamento"),
+    )
+    return (
+        option_votes(options)
+        .join(places, "request_id")
+        .groupBy("ubigeo_distrito", "partido")
+        .agg(F.first("nombre_departamento").alias("nombre_departamento"), F.sum("votos").cast("bigint").alias("votos"))
+        .select("ubigeo_distrito", "nombre_departamento", "partido", "votos")
     )
-    return mapped.groupBy("ubigeo_distrito", "partido").agg(
-        F.first("nombre_departamento").alias("nombre_departamento"),
-        F.sum("votos").cast("bigint").alias("votos"),
-    ).select("ubigeo_distrito", "nombre_departamento", "partido", "votos")
 
 
 def normalize_records(records: DataFrame, record_col: str = "record") -> DataFrame:

@@ -8,7 +8,6 @@ DataFrame operators, so the same code runs over one district or a country.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +20,16 @@ from escrutinio.sources.responses import chosen_responses
 from escrutinio.sources.tables import read_responses, read_table
 
 
-def _chosen(responses: DataFrame) -> DataFrame:
-    """Decode once and keep the latest usable response per request; the rows
-    are persisted because each job derives several tables from them."""
-    return chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _geo(spark: SparkSession, folder: str) -> DataFrame:
-    return _chosen(read_table(spark, folder, "ubigeo_responses"))
+    return chosen_responses(read_table(spark, folder, "ubigeo_responses"))
 
 
 def _api(spark: SparkSession, folder: str) -> DataFrame:
-    return _chosen(read_table(spark, folder, "api_responses"))
+    return chosen_responses(read_table(spark, folder, "api_responses"))
 
 
 def _all(spark: SparkSession, folder: str) -> DataFrame:
-    return _chosen(read_responses(spark, folder))
+    return chosen_responses(read_responses(spark, folder))
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,14 +157,19 @@ def attach_geo_context(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ tallies
 
 
+def _options_and_listings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    responses = _all(spark, folder)
+    return sheets.vote_options(sheets.sheet_documents(responses)), sheets.listing_geography(responses)
+
+
 def vote_tally(spark: SparkSession, folder: str) -> DataFrame:
     """Total votes by department name and party from the fetched tally sheets."""
-    return tally.vote_tally_from_options(sheets.geo_vote_options(_all(spark, folder)))
+    return tally.vote_tally_from_options(*_options_and_listings(spark, folder))
 
 
 def vote_tally_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Total votes by listing district and party, with the department name."""
-    return tally.vote_tally_by_district_from_options(sheets.geo_vote_options(_all(spark, folder)))
+    return tally.vote_tally_by_district_from_options(*_options_and_listings(spark, folder))
 
 
 # ------------------------------------------------------------ landing and outputs
@@ -204,6 +202,11 @@ def resume_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.pending_requests(_all(spark, folder))
 
 
+def pending_detail_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed sheets whose detail never became usable, to drive a re-fetch."""
+    return sheets.pending_details(_api(spark, folder), read_table(spark, folder, "api_responses"))
+
+
 def election_crawl(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and write the eight election tables, land the raw responses,
     quarantine the failures and write the run manifest; returns the counters."""

@@ -4,13 +4,12 @@ keyed tally topic, and consumer positions."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import events as ev
 from escrutinio.session import work_location
-from escrutinio.sinks import append_log_records
+from escrutinio.sinks import append_log_records, settle
 from escrutinio.sources.tables import read_table, table_path
 from escrutinio.streaming import shop
 
@@ -24,10 +23,9 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """Decoded shop events; undecodable records go to ``rejects_path`` when given."""
+    """Decoded shop events; undecodable records go to ``rejects_path`` (by default a new location in the shared folder)."""
     events, rejects = ev.decode_events(_log(spark, folder))
-    if rejects_path:
-        rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "eventos_rechazados"))
     return events
 
 
@@ -40,17 +38,16 @@ def purchase_intent_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """Events with hour, day, month and weekend; bad timestamps go to ``rejects_path``."""
+    """Events with hour, day, month and weekend; bad timestamps go to ``rejects_path`` (by default in the shared folder)."""
     enriched, rejects = ev.enrich_events(_events(spark, folder))
-    if rejects_path:
-        rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "fechas_rechazadas"))
     return enriched
 
 
 def _decoded_once(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded events with their append time, kept for jobs that read them in
     several branches (running counts join per-second totals back)."""
-    return ev.decoded_with_arrival(_log(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    return settle(ev.decoded_with_arrival(_log(spark, folder)), "eventos")
 
 
 def running_count_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +60,9 @@ def format_stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_keyed_messages(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """``KEY:value`` tally lines split into key and value; lines without a
-    separator go to ``rejects_path`` when given."""
+    separator go to ``rejects_path`` (by default a new location in the shared folder)."""
     messages, rejects = ev.split_keyed_messages(_log(spark, folder))
-    if rejects_path:
-        rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "mensajes_rechazados"))
     return messages
 
 

@@ -9,12 +9,12 @@ eight tables from the responses and replaces them on a re-run.
 from __future__ import annotations
 
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets
+from escrutinio.sinks import settle
 from escrutinio.sources.responses import chosen_responses
 
 RAW_SCHEMA = "response_id bigint, request_key string, fetched_at timestamp, payload string, endpoint string"
@@ -46,7 +46,7 @@ def land_raw(spark: SparkSession, responses: DataFrame, target: str) -> None:
         landed = None
     if landed is not None:
         new = new.join(landed, "response_id", "left_anti")
-    new.dropDuplicates(["response_id"]).write.mode("append").partitionBy("endpoint").parquet(target)
+    new.write.mode("append").partitionBy("endpoint").parquet(target)
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def election_crawl(spark: SparkSession, responses: DataFrame, output: str) -> Da
     """Write the eight tables as JSON lines (null fields kept, replaced on a
     re-run), land raw responses, quarantine failures, write the manifest, and
     return the run counters as one row."""
-    chosen = chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = settle(chosen_responses(responses), "respuestas")
     tables = election_tables(chosen)
     counts = {}
     for name, table in tables.items():

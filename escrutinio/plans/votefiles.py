@@ -7,14 +7,13 @@ summed into the vote tally by department and party.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import records as rec
 from escrutinio.operators import tally
 from escrutinio.session import work_location
-from escrutinio.sinks import publish_partitions, read_published, write_jsonl, write_tsv
+from escrutinio.sinks import publish_one, publish_partitions, read_published, settle, write_tsv
 from escrutinio.sources.tables import read_table
 
 # Keys a vote record must carry to count in a checked tally.
@@ -39,10 +38,10 @@ def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_corrupt_lines(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Lines that are one JSON value, written compactly; the other non-blank
-    lines are written with their reason to ``rejects_path`` when given."""
+    lines are written with their reason to ``rejects_path`` (a new location in
+    the shared folder by default)."""
     kept, rejects = rec.drop_corrupt_lines(_lines(spark, folder))
-    if rejects_path:
-        rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "lineas_rechazadas"))
     return kept
 
 
@@ -114,6 +113,38 @@ def publish_shard(spark: SparkSession, folder: str, target: str | None = None) -
     )
 
 
+def publish_worker(votes: DataFrame, target: str, worker: str) -> None:
+    """Replace the part of one worker in ``target`` with its rows of ``votes``; none clears it."""
+    publish_one(votes, target, "worker", worker)
+
+
+def republish_worker(
+    spark: SparkSession,
+    folder: str,
+    workers: tuple[str, ...] | None = None,
+    rerun: str = r"_reintento\.jsonl$",
+    target: str | None = None,
+) -> DataFrame:
+    """Publish every worker, then the new run of ``workers`` over their old parts.
+
+    The new run is what the files matching ``rerun`` hold, possibly nothing.  By
+    default the first two workers by name are published anew.  Returns the
+    target read back.
+    """
+    target = target or work_location(spark, "votos_republicados")
+    lines = _lines(spark, folder)
+    votes = settle(consolidated_votes(lines), "votos")
+    publish_partitions(votes, target, "worker")
+    if workers is None:
+        names = lines.select(worker_of().alias("worker")).distinct().orderBy("worker").limit(2)
+        workers = tuple(row.worker for row in names.collect())
+    for worker in workers:
+        publish_worker(votes.filter(F.col("file").rlike(rerun)), target, worker)
+    return read_published(spark, target, CONSOLIDATED_SCHEMA, "worker").select(
+        "worker", "file", "first_line_no", "record"
+    )
+
+
 def normalize_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Each vote line that is one JSON object mapped to department, party and votes."""
     kept, _ = rec.drop_corrupt_lines(_lines(spark, folder))
@@ -140,7 +171,7 @@ def clean_and_tally(spark: SparkSession, folder: str, output: str | None = None)
     output = output or work_location(spark, "limpieza_y_conteo")
     # The repair runs once; the consolidated set, the counters and the tally
     # all read its outcomes.
-    outcomes = rec.repair_outcomes(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = settle(rec.repair_outcomes(_lines(spark, folder)), "lineas_reparadas")
     records = outcomes.filter(F.col("kind") == "record").select("file", "first_line_no", "last_line_no", "record")
     consolidated = records.select(worker_of().alias("worker"), "file", "first_line_no", "record")
     publish_partitions(consolidated, f"{output}/votos_consolidados", "worker")

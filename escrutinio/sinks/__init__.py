@@ -8,9 +8,27 @@ other workers' output alone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.session import work_location
+
+# Characters that a partition's folder name holds as % and two hex digits.
+_ESCAPED_IN_PATHS = re.compile(r"""["#%'*/:=?\\{\[\]^\x00-\x1f\x7f]""")
+
+
+def settle(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back.
+
+    What follows then survives lost executors without repeating the work, and
+    Spark knows the table's size when it chooses joins.
+    """
+    place = work_location(frame.sparkSession, name)
+    frame.write.parquet(place)
+    return frame.sparkSession.read.schema(frame.schema).parquet(place)
+
 
 def write_jsonl(df: DataFrame, path: str) -> None:
     """Write rows as UTF-8 JSON lines, null fields kept, into a new location.
@@ -34,6 +52,13 @@ def publish_partitions(df: DataFrame, target: str, partition_col: str) -> None:
     )
 
 
+def publish_one(df: DataFrame, target: str, partition_col: str, value: str) -> None:
+    """Replace the part of ``value`` in ``target`` with its rows in ``df``, also when there are none."""
+    folder = _ESCAPED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    rows = df.filter(F.col(partition_col) == value).drop(partition_col)
+    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{target}/{partition_col}={folder}")
+
+
 def read_published(spark: SparkSession, target: str, schema: str, partition_col: str) -> DataFrame:
     """Read back a target written by ``publish_partitions``; partition values stay text."""
     full = f"{schema}, {partition_col} string"

@@ -3,8 +3,7 @@
 A response is usable when its status is 200, its body decodes to a JSON object
 and that object has a ``data`` member that is not null (``success`` is not
 checked).  Per ``request_key`` the latest usable response wins (latest
-``fetched_at``, ties to the higher ``response_id``).  Exact copies of a
-response row count once.
+``fetched_at``, ties to the higher ``response_id``).
 
 All choices happen in one shuffle on ``request_key`` (or on a column derived
 one-to-one from it, so that a later join on that column reuses the partitioning).
@@ -36,35 +35,21 @@ def with_usable_data(responses: DataFrame) -> DataFrame:
     return decoded.withColumn("data", F.when(usable, data)).withColumn("usable", usable)
 
 
-def latest_usable(responses: DataFrame, partition_col: Column | None = None) -> DataFrame:
-    """One row per request (``request_key``, or ``partition_col`` when given) holding
-    its latest usable response, plus ``intentos`` = number of attempts of any outcome.
-
-    Requests without a usable response give no row.
-    """
-    part = partition_col if partition_col is not None else F.col("request_key")
-    rows = with_usable_data(responses).withColumn("__req", part)
-    by_id = Window.partitionBy("__req").orderBy("response_id")
-    rows = rows.withColumn("__prev_id", F.lag("response_id").over(by_id))
-    rows = rows.filter(F.col("__prev_id").isNull() | (F.col("__prev_id") != F.col("response_id")))
-    ranked = Window.partitionBy("__req").orderBy(
-        F.col("usable").desc(), F.col("fetched_at").desc(), F.col("response_id").desc()
-    )
-    everything = Window.partitionBy("__req")
-    rows = rows.withColumn("__rank", F.row_number().over(ranked)).withColumn(
-        "intentos", F.count(F.lit(1)).over(everything)
-    )
-    return rows.filter((F.col("__rank") == 1) & F.col("usable")).drop("__prev_id", "__rank", "__req")
-
-
 def chosen_responses(responses: DataFrame) -> DataFrame:
     """The latest usable response of every request: ``response_id, endpoint,
-    request_key, url, fetched_at, intentos, data`` (``data`` a variant).
+    request_key, url, fetched_at, intentos, data`` (``data`` a variant;
+    ``intentos`` counts the attempts of any outcome).
 
-    Every table of the crawl is derived from these rows, so jobs decode each
-    response once and then filter by endpoint or request key.
+    Requests without a usable response give no row.  Both partition columns can
+    be filtered on: Spark moves such a filter below the decoding, so a job
+    decodes only the endpoints it reads.
     """
-    return latest_usable(responses).select(
+    request = Window.partitionBy("request_key", "endpoint")
+    latest = request.orderBy(F.col("usable").desc(), F.col("fetched_at").desc(), F.col("response_id").desc())
+    rows = with_usable_data(responses).withColumns(
+        {"__rank": F.row_number().over(latest), "intentos": F.count(F.lit(1)).over(request)}
+    )
+    return rows.filter((F.col("__rank") == 1) & F.col("usable")).select(
         "response_id", "endpoint", "request_key", "url", "fetched_at", "intentos", "data"
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import events as ev
+from escrutinio.session import configure
 
 LOG_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 UPDATES_SCHEMA = "batch_id bigint, counter string, key string, total bigint"
@@ -33,7 +34,7 @@ UPDATES_SCHEMA = "batch_id bigint, counter string, key string, total bigint"
 def log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log table as a stream.  ``log_path`` is a folder of Parquet files or
     a single Parquet file (then its folder is watched for that file name)."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = configure(spark).readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     name = posixpath.basename(log_path.rstrip("/"))
@@ -108,10 +109,13 @@ def stream_lines(batch: DataFrame) -> DataFrame:
 
 
 def stream_rejects(batch: DataFrame) -> DataFrame:
-    """Records that do not decode, or decode without an event type."""
-    return batch.filter(F.col("reason").isNotNull() | F.col("event").isNull()).select(
-        "partition", "offset", "value", F.coalesce(F.col("reason"), F.lit("null_event")).alias("reason")
+    """Records that do not decode, have no event type, or view no product."""
+    reason = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("event").isNull(), F.lit("null_event"))
+        .when((F.col("event") == ev.VIEW_PRODUCT) & F.col("product").isNull(), F.lit("null_product"))
     )
+    return batch.select("partition", "offset", "value", reason.alias("reason")).filter("reason IS NOT NULL")
 
 
 def _write_lines_and_rejects(output: str):

@@ -8,6 +8,8 @@ import pytest
 
 from escrutinio.functions.text import WHITESPACE
 from escrutinio.operators import records as rec
+from escrutinio.operators import tally
+from escrutinio.plans import votefiles
 from escrutinio.sources.tables import read_table
 
 
@@ -165,9 +167,9 @@ def test_required_and_fill(spark):
 
 def test_deep_clean_is_idempotent():
     value = {"a": " x ", "b": "", "c": [None, " ", {"d": None}], "e": {}, "f": 0, "g": False, "h": " "}
-    once = rec.clean_value(value)
-    assert once == {"a": "x", "c": [{}], "e": {}, "f": 0, "g": False}
-    assert rec.clean_value(once) == once
+    once = rec.clean_json(json.dumps(value))
+    assert json.loads(once) == {"a": "x", "c": [{}], "e": {}, "f": 0, "g": False}
+    assert rec.clean_json(once) == once
 
 
 def py_vote(record):
@@ -227,3 +229,38 @@ def test_non_finite_votes_keep_the_record(spark):
     df = spark.createDataFrame(rows, "file string, line_no long, record string")
     got = {r.line_no: (r.nombre_departamento, r.partido, r.votos) for r in tally.normalize_records(df).collect()}
     assert got == {1: ("LIMA", "3", 0), 2: ("LIMA", "texto, NaN, fin", 0)}
+
+
+def test_numbers_and_literals_of_any_kind(spark):
+    """Long text, long numbers, repeated keys and the three bare literals."""
+    long_record = '{"nvotos": NaN, "nombre_departamento": "NaN, x", "d": "%s"}' % ('y\\"' * 50_000)
+    texts = [
+        long_record, "+Infinity", "-INF", '{"a": "INF +Infinity"}', "-Infinity", "1" * 5000,
+        '{"nombre_departamento": "L", "nvotos": 5, "nvotos": 7}',
+    ]
+    lines = spark.createDataFrame([("w/f.jsonl", at, t) for at, t in enumerate(texts)], "file string, line_no bigint, line string")
+    kept, rejects = rec.drop_corrupt_lines(lines)
+    assert sorted(r.line_no for r in kept.collect()) == [0, 3, 4, 5, 6]
+    assert sorted(r.line_no for r in rejects.collect()) == [1, 2]
+    records = rec.repair_split_records(lines)
+    required = ["nombre_departamento", "nvotos"]
+    assert sorted(r.first_line_no for r in rec.require_fields(records, required).collect()) == [0, 6]
+    filled = {r.first_line_no: r.record for r in rec.fill_missing_fields(records, required).collect()}
+    assert filled[0].count('"nvotos"') == 1 and '"nvotos":null' in filled[3]
+    assert rec.deep_clean_records(records).count() == 5
+    votes = {r.line_no: (r.nombre_departamento, r.votos) for r in tally.normalize_records(kept).collect()}
+    assert votes[0] == ("NaN, x", 0) and votes[6] == ("L", 7)
+    stats = rec.cleaning_stats(rec.repair_outcomes(lines), required, fill_missing=True).first()
+    assert (stats.total, stats.kept, stats.dropped_parse, stats.dropped_missing) == (7, 5, 2, 0)
+
+
+def test_one_worker_is_replaced_even_by_nothing(spark, tmp_path):
+    target = str(tmp_path / "votes")
+    votes = spark.createDataFrame([("a", "a/f", 1, "{}"), ("b=c", "b/f", 1, "{}")], "worker string, file string, first_line_no bigint, record string")
+    votefiles.publish_partitions(votes, target, "worker")
+    votefiles.publish_worker(votes.filter("false"), target, "b=c")
+    left = votefiles.read_published(spark, target, votefiles.CONSOLIDATED_SCHEMA, "worker")
+    assert [r.worker for r in left.collect()] == ["a"]
+    votefiles.publish_worker(votes, target, "b=c")
+    left = votefiles.read_published(spark, target, votefiles.CONSOLIDATED_SCHEMA, "worker")
+    assert sorted(r.worker for r in left.collect()) == ["a", "b=c"]
