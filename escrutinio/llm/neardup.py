@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.llm.rows import map_partitions, map_rows
-from escrutinio.llm.stages import connected_components, settle, split_groups
+from escrutinio.llm.stages import connected_components, split_groups
+from escrutinio.sinks import settle
 
 BANDS = 24
 ROWS = 5

@@ -1,22 +1,11 @@
-"""Intermediate tables in the shared folder, and components of large graphs."""
+"""Components of large graphs, and groups that are dealt out in bounded parts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.session import work_location
-
-
-def settle(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
-
-    What follows then survives lost executors without repeating the work, and
-    Spark knows the table's size when it chooses joins.
-    """
-    place = work_location(frame.sparkSession, name)
-    frame.write.parquet(place)
-    return frame.sparkSession.read.schema(frame.schema).parquet(place)
+from escrutinio.sinks import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
