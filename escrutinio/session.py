@@ -24,6 +24,8 @@ JOB_SQL_CONF = {
     # Inferring constraints from the large CASE expressions of the decoders
     # costs minutes of planning and adds nothing: the jobs filter explicitly.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Rows that reach a Python worker at once; texts and pages can be long.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
