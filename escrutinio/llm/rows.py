@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from escrutinio.session import configure
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -24,7 +26,7 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
-OUTPUT_ROWS = 8192
+OUTPUT_ROWS = 1024
 
 
 def map_partitions(
@@ -48,6 +50,7 @@ def map_partitions(
         if out:
             yield _batch(out, schema)
 
+    configure(frame.sparkSession)  # bounds the rows of an input batch
     # Only positions count, so input columns may share a name.
     frame = frame.toDF(*(f"_{at}" for at in range(len(frame.columns))))
     return frame.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
