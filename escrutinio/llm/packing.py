@@ -11,10 +11,12 @@ only their counts per class are ever brought together.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from escrutinio.session import work_location
 CAPACITY = 2048
 END_ID = 1
 CACHED_WORDS = 400_000
+# Letters, then ASCII marks or nothing.
+_STEM = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
 @lru_cache(maxsize=4)
@@ -49,24 +53,63 @@ def cuts(capacity: int) -> list[tuple[int, ...]]:
 class WordEncoder:
     """Token ids of whole texts as little-endian bytes, built from a cache of words.
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words in order.
+    The tokenizer never joins characters across white space, nor letters with
+    the marks after them, so the ids of a text are those of its parts in order.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # Ids that end a word: they part the ids of many words encoded at once.
+        closing = [number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[closing] = True
 
     def __call__(self, text: str) -> bytes:
         words = space_words(text)
-        new = list({word for word in words if word not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.known = {}
-            new = list(set(words))
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = b"".join(n.to_bytes(4, "little") for n in encoded.ids)
+        if new := {word for word in words if word not in self.known}:
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: set[str]) -> None:
+        """Add words to the cache, encoding each stem of letters and each run of marks once."""
+        parts = {word: (found[1], found[2]) for word in words if (found := _STEM.fullmatch(word)) and found[1].isalpha()}
+        stems = {folded for stem, _ in parts.values() if (folded := _folded(stem)) not in self.known}
+        if stems:
+            self._learn_stems(list(stems))
+        others = {marks for _, marks in parts.values()}.union(word for word in words if word not in parts)
+        self._learn_each([other for other in others if other not in self.known])
+        for word, (stem, marks) in parts.items():
+            self.known[word] = self.known[_folded(stem)] + self.known[marks]
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        joined = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(stems):  # a letter that the tokenizer takes apart
+            return self._learn_each(stems)
+        data, at = ids.tobytes(), 0
+        for stem, end in zip(stems, (4 * ends).tolist()):
+            self.known[stem] = data[at:end]
+            at = end
+
+    def _learn_each(self, words: list[str]) -> None:
+        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+
+
+def _folded(stem: str) -> str:
+    """The tokenizer ignores case; for ASCII letters Python folds them as it does."""
+    return stem.lower() if stem.isascii() else stem
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, shared by the tasks that it runs."""
+    return WordEncoder(path)
+
 
 def pack_documents(
     documents: DataFrame,
@@ -86,7 +129,7 @@ def pack_documents(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def start():
-        encode, plan, worker = WordEncoder(path), cuts(capacity), TaskContext.get().partitionId()
+        encode, plan, worker = _encoder(path), cuts(capacity), TaskContext.get().partitionId()
 
         def pieces(rows):
             seen: Counter = Counter()
