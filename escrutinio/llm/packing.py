@@ -28,9 +28,9 @@ from escrutinio.session import work_location
 
 CAPACITY = 2048
 END_ID = 1
-CACHED_WORDS = 400_000
-# Letters, then ASCII marks or nothing.
-_STEM = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+CACHED_WORDS = 600_000
+# Between a letter and the ASCII marks after it, where the tokenizer always cuts.
+_BEFORE_MARKS = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
 
 
 @lru_cache(maxsize=4)
@@ -66,25 +66,21 @@ class WordEncoder:
         self.closes[closing] = True
 
     def __call__(self, text: str) -> bytes:
+        if "<|" not in text:  # such text may name a special token, which must stay whole
+            text = _BEFORE_MARKS.sub(" ", text)
+            if _is_latin(text):
+                text = text.lower()
         words = space_words(text)
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         if new := {word for word in words if word not in self.known}:
-            self.learn(new)
+            self._learn_stems([word for word in new if word.isalpha()])
+            self._learn_each([word for word in new if not word.isalpha()])
         return b"".join(map(self.known.__getitem__, words))
 
-    def learn(self, words: set[str]) -> None:
-        """Add words to the cache, encoding each stem of letters and each run of marks once."""
-        parts = {word: (found[1], found[2]) for word in words if (found := _STEM.fullmatch(word)) and found[1].isalpha()}
-        stems = {folded for stem, _ in parts.values() if (folded := _folded(stem)) not in self.known}
-        if stems:
-            self._learn_stems(list(stems))
-        others = {marks for _, marks in parts.values()}.union(word for word in words if word not in parts)
-        self._learn_each([other for other in others if other not in self.known])
-        for word, (stem, marks) in parts.items():
-            self.known[word] = self.known[_folded(stem)] + self.known[marks]
-
     def _learn_stems(self, stems: list[str]) -> None:
+        if not stems:
+            return None
         joined = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0]
         ids = np.array(joined.ids, "<u4")
         ends = np.flatnonzero(self.closes[ids]) + 1
@@ -100,9 +96,13 @@ class WordEncoder:
             self.known[word] = np.array(encoded.ids, "<u4").tobytes()
 
 
-def _folded(stem: str) -> str:
-    """The tokenizer ignores case; for ASCII letters Python folds them as it does."""
-    return stem.lower() if stem.isascii() else stem
+def _is_latin(text: str) -> bool:
+    """True where lower case is the same to Python and to the tokenizer: no character beyond Latin-1."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=1)
