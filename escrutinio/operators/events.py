@@ -14,12 +14,13 @@ the events is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import variant_kind
 from escrutinio.functions.scan import running_count
 from escrutinio.functions.text import split_first
+from escrutinio.functions.times import utc_instant
 
 SHOP_TOPIC = "eventos-tienda"
 TALLY_TOPIC = "votos-mesa"
@@ -32,6 +33,7 @@ VIEW_PRODUCT = "VIEW_PRODUCT"
 # optional fraction of one to nine digits; no zone.
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
+
 def log_records(log: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of ``topic`` (all topics when None) with key and value as UTF-8 text."""
     rows = log if topic is None else log.filter(F.col("topic") == topic)
@@ -197,6 +199,70 @@ def product_view_counts(events: DataFrame) -> DataFrame:
     return product_views(events).groupBy("product").agg(F.count(F.lit(1)).alias("views"))
 
 
+def shopping_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each shopper: events less than ``gap_minutes`` after the one before.
+
+    Events equal in all members are one event, sent again.  Events of one user
+    within the same clock span of ``gap_minutes`` always share a visit, so they
+    are summed first and only one row per user and span is put in order.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    once = events.select(*EVENT_MEMBERS).where("user IS NOT NULL").distinct()
+    micros = F.unix_micros(utc_instant(local_datetime(F.col("timestamp"))))
+    timed = once.withColumn("at", micros).where("at IS NOT NULL")
+    bought = F.col("event") == "PURCHASE"
+    spans = timed.groupBy("user", F.floor(F.col("at") / gap).alias("span")).agg(
+        F.min("at").alias("inicio"),
+        F.max("at").alias("fin"),
+        F.count(F.lit(1)).alias("eventos"),
+        F.count_if(F.col("event") == VIEW_PRODUCT).alias("vistas"),
+        F.count_if(F.col("event") == "ADD_CART").alias("carritos"),
+        F.count_if(bought).alias("compras"),
+        F.coalesce(F.sum(F.when(bought, F.col("price"))), F.lit(0)).alias("importe"),
+    )
+    by_user = Window.partitionBy("user").orderBy("span")
+    starts = F.coalesce(F.col("inicio") - F.lag("fin").over(by_user) >= gap, F.lit(True))
+    visits = spans.withColumn("starts", starts).withColumn("visit", F.count_if("starts").over(by_user))
+    sums = ("eventos", "vistas", "carritos", "compras", "importe")
+    return (
+        visits.groupBy("user", "visit")
+        .agg(
+            F.timestamp_micros(F.min("inicio")).alias("inicio"),
+            F.timestamp_micros(F.max("fin")).alias("fin"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
+        .drop("visit")
+    )
+
+
+def with_fault(decoded: DataFrame) -> DataFrame:
+    """Add ``motivo``: why strict mode refuses a decoded record, null when it does not."""
+    fault = (
+        F.when(F.col("reason").isNotNull(), "decode")
+        .when(F.col("event").isNull(), "event")
+        .when(local_datetime(F.col("timestamp")).isNull(), "timestamp")
+        .when((F.col("event") == VIEW_PRODUCT) & F.col("product").isNull(), "product")
+    )
+    return decoded.withColumn("motivo", fault)
+
+
+def first_faults(log: DataFrame) -> DataFrame:
+    """Where strict mode would stop in each partition of the shop topic:
+    ``partition, bad_offset, motivo`` and ``buenos``, the records before it."""
+    records = log_records(log, SHOP_TOPIC)
+    faults = with_fault(decode_shop_events(records)).where("motivo IS NOT NULL")
+    first = faults.groupBy("partition").agg(
+        F.min("offset").alias("bad_offset"), F.min_by("motivo", "offset").alias("motivo")
+    )
+    before = F.col("bad_offset").isNull() | (F.col("offset") < F.col("bad_offset"))
+    return (
+        records.select("partition", "offset")
+        .join(first, "partition", "left")
+        .groupBy("partition", "bad_offset", "motivo")
+        .agg(F.count_if(before).alias("buenos"))
+    )
+
+
 def _arrival_second(arrival: Column) -> Column:
     return F.floor(F.unix_micros(arrival) / F.lit(1_000_000)).cast("bigint")
 
@@ -323,7 +389,7 @@ def resume_positions(log: DataFrame, commits: DataFrame, group_id: str, topic: s
 def resume_stream(log: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Records ``group_id`` reads next: each partition from its start position."""
     starts = resume_positions(log, commits, group_id, topic)
-    rows = log_records(log, topic).join(F.broadcast(starts), "partition")
+    rows = log_records(log, topic).join(starts, "partition")
     return rows.filter(F.col("offset") >= F.col("start_offset")).select("partition", "offset", "value")
 
 

@@ -31,20 +31,25 @@ def department_name(name: Column) -> Column:
     return F.coalesce(strip_ws(name), F.lit(UNKNOWN_DEPARTMENT))
 
 
-def party_name(party: Column, description: Column) -> Column:
-    """``party`` and ``description`` are variants (SQL NULL when absent)."""
-    kind = variant_kind(party)
-    text = F.try_variant_get(party, "$", "string")
-    falsy = (
+def is_falsy(value: Column) -> Column:
+    """True for a variant that names no party: absent, null, false, zero or empty."""
+    kind = variant_kind(value)
+    text = F.try_variant_get(value, "$", "string")
+    return (
         kind.isin("absent", "null")
         | ((kind == "boolean") & (text == "false"))
-        | ((kind == "number") & (F.try_variant_get(party, "$", "double") == 0))
+        | ((kind == "number") & (F.try_variant_get(value, "$", "double") == 0))
         | ((kind == "string") & (text == ""))
-        | ((kind == "array") & (F.array_size(F.try_variant_get(party, "$", "array<variant>")) == 0))
-        | ((kind == "object") & (F.schema_of_variant(party) == "OBJECT<>"))
+        | ((kind == "array") & (F.array_size(F.try_variant_get(value, "$", "array<variant>")) == 0))
+        | ((kind == "object") & (F.schema_of_variant(value) == "OBJECT<>"))
     )
+
+
+def party_name(party: Column, description: Column) -> Column:
+    """``party`` and ``description`` are variants (SQL NULL when absent)."""
+    text = F.try_variant_get(party, "$", "string")
     fallback = F.coalesce(strip_ws(F.try_variant_get(description, "$", "string")), F.lit(BLANK_OR_NULL))
-    return F.when(falsy, fallback).otherwise(F.coalesce(text, F.to_json(party)))
+    return F.when(is_falsy(party), fallback).otherwise(F.coalesce(text, F.to_json(party)))
 
 
 def vote_count(votes: Column) -> Column:
@@ -69,14 +74,26 @@ def sum_votes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("votos").cast("bigint").alias("votos"))
 
 
+def names_party(option: Column) -> Column:
+    """True when a ballot option stands for a party, not for blank or null votes."""
+    return ~is_falsy(F.try_variant_get(option, "$.nagrupacionPolitica", "variant"))
+
+
+def party_of(option: Column) -> Column:
+    return party_name(
+        F.try_variant_get(option, "$.nagrupacionPolitica", "variant"),
+        F.try_variant_get(option, "$.descripcion", "variant"),
+    )
+
+
+def votes_of(option: Column) -> Column:
+    return vote_count(F.try_variant_get(option, "$.nvotos", "variant"))
+
+
 def option_votes(options: DataFrame) -> DataFrame:
     """Sheet, party and votes of every ballot option: all that a tally moves between tasks."""
     opt = F.col("option")
-    party = party_name(
-        F.try_variant_get(opt, "$.nagrupacionPolitica", "variant"), F.try_variant_get(opt, "$.descripcion", "variant")
-    )
-    votes = vote_count(F.try_variant_get(opt, "$.nvotos", "variant"))
-    return options.select("request_id", party.alias("partido"), votes.alias("votos"))
+    return options.select("request_id", party_of(opt).alias("partido"), votes_of(opt).alias("votos"))
 
 
 def vote_tally_from_options(options: DataFrame, listings: DataFrame) -> DataFrame:

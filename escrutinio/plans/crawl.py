@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from escrutinio import sinks
 from escrutinio.operators import geography as geo
-from escrutinio.operators import payloads, sheets, tally
+from escrutinio.operators import counting, payloads, sheets, tally
 from escrutinio.plans import landing
 from escrutinio.session import work_location
 from escrutinio.sources.responses import chosen_responses
@@ -236,3 +236,33 @@ def party_share_by_department(spark: SparkSession, folder: str) -> DataFrame:
 def participation_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Turnout per district over the fetched tally sheets."""
     return sheets.participation_by_district(_all(spark, folder))
+
+
+# ------------------------------------------------------------ runoff and counting
+
+
+def _documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return sheets.sheet_documents(chosen_responses(read_table(spark, folder, name)))
+
+
+def runoff_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Who leads each district's runoff, by how much, and whether that can still change."""
+    return counting.runoff_calls(chosen_responses(read_table(spark, folder, "runoff_responses")))
+
+
+def runoff_swing(spark: SparkSession, folder: str, election_a: int = 10, election_b: int = 11) -> DataFrame:
+    """Change of each party's votes per department between two elections."""
+    documents = _documents(spark, folder, "api_responses").unionByName(_documents(spark, folder, "runoff_responses"))
+    return counting.election_swing(documents, election_a, election_b)
+
+
+def counting_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each party's votes and share after every hour in which sheets were counted."""
+    return counting.counting_progress(_documents(spark, folder, "api_responses"))
+
+
+def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched sheets of both elections whose figures contradict each other."""
+    return counting.sheet_audit(
+        {name: _documents(spark, folder, name) for name in ("api_responses", "runoff_responses")}
+    )

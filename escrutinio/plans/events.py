@@ -44,6 +44,16 @@ def enrich_events(spark: SparkSession, folder: str, rejects_path: str | None = N
     return enriched
 
 
+def shopping_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """What each shopper viewed, put in the cart and bought per visit."""
+    return ev.shopping_sessions(_events(spark, folder), gap_minutes)
+
+
+def strict_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stream's strict mode would stop in each partition, and why."""
+    return ev.first_faults(_log(spark, folder))
+
+
 def _decoded_once(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded events with their append time, kept for jobs that read them in
     several branches (running counts join per-second totals back)."""

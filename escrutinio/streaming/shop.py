@@ -28,6 +28,8 @@ from escrutinio.operators import events as ev
 from escrutinio.session import configure
 
 LOG_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+# Log files that one micro-batch reads at most, so that a long backlog comes in parts.
+FILES_PER_BATCH = 1000
 UPDATES_SCHEMA = "batch_id bigint, counter string, key string, total bigint"
 
 
@@ -118,21 +120,36 @@ def stream_rejects(batch: DataFrame) -> DataFrame:
     return batch.select("partition", "offset", "value", reason.alias("reason")).filter("reason IS NOT NULL")
 
 
-def _write_lines_and_rejects(output: str):
+class BadRecord(ValueError):
+    """A record that strict mode refuses."""
+
+
+def refuse_faults(batch: DataFrame) -> None:
+    """Raise ``BadRecord`` for the first bad record of decoded records, by partition and offset."""
+    bad = ev.with_fault(batch).where("motivo IS NOT NULL").orderBy("partition", "offset").first()
+    if bad:
+        raise BadRecord(f"partition {bad['partition']}, offset {bad['offset']}: {bad['motivo']}")
+
+
+def _write_lines_and_rejects(output: str, strict: bool):
     """Write one micro-batch's lines and rejects under its batch id; a replayed
     batch replaces its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        for name, rows in (("lines", stream_lines(batch)), ("rejects", stream_rejects(batch))):
-            (
-                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{output}/{name}")
-            )
-        batch.unpersist()
+        try:
+            if strict:
+                refuse_faults(batch)
+            for name, rows in (("lines", stream_lines(batch)), ("rejects", stream_rejects(batch))):
+                (
+                    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id")
+                    .parquet(f"{output}/{name}")
+                )
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -154,32 +171,37 @@ def run_shop_stream(
     spark: SparkSession,
     log_path: str,
     output: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
+    strict: bool = False,
 ) -> None:
     """Run the stream over everything available now and stop.
 
     ``output`` holds ``lines/``, ``rejects/``, ``updates/`` and the
-    checkpoints; running again continues from the checkpoints.
+    checkpoints; running again continues from the checkpoints.  With ``strict``
+    a bad record ends the run with an error that names its partition, offset and
+    fault; nothing of its micro-batch is written, and counts start only once
+    all records have passed.
     """
     records = shop_records(log_stream(spark, log_path, max_files_per_trigger))
     decoded = ev.decode_shop_events(records.withColumnRenamed("timestamp", "arrival"))
-
-    queries = [
-        decoded.writeStream.foreachBatch(_write_lines_and_rejects(output))
+    counts = counter_rows(decoded).groupBy("counter", "key").count()
+    lines = (
+        decoded.writeStream.foreachBatch(_write_lines_and_rejects(output, strict))
         .option("checkpointLocation", f"{output}/_checkpoints/lines")
         .trigger(availableNow=True)
-        .start(),
-        counter_rows(decoded)
-        .groupBy("counter", "key")
-        .count()
-        .writeStream.outputMode("update")
+        .start()
+    )
+    if strict:
+        lines.awaitTermination()
+    (
+        counts.writeStream.outputMode("update")
         .foreachBatch(_write_updates(f"{output}/updates"))
         .option("checkpointLocation", f"{output}/_checkpoints/counts")
         .trigger(availableNow=True)
-        .start(),
-    ]
-    for query in queries:
-        query.awaitTermination()
+        .start()
+        .awaitTermination()
+    )
+    lines.awaitTermination()
 
 
 def count_updates(spark: SparkSession, output: str) -> DataFrame:

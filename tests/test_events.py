@@ -178,3 +178,92 @@ def test_consumer_resume_commits(spark, small):
     lag = plans.consumer_lag(spark, small).filter("group_id = 'flink-tienda' and topic = 'eventos-tienda'")
     assert first == sum(r.lag if r.lag is not None else r.log_end_offset for r in lag.collect())
     assert plans.resume_stream(spark, small, commits_path=commits).count() == 0
+
+
+def _moment(text):
+    """The ISO local date-time as microseconds, or None."""
+    if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?", text):
+        return None
+    try:
+        return (dt.datetime.fromisoformat(text[:26]) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sessions_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    gap = 30 * 60 * 1_000_000
+    by_user = {}
+    for members in {tuple(e[m] for m in MEMBERS) for e in py_events(folder).values()}:
+        at = _moment(members[6])
+        if members[0] is not None and at is not None:
+            by_user.setdefault(members[0], []).append((at, members[1], members[5]))
+    expected = set()
+    for user, rows in by_user.items():
+        rows.sort(key=lambda r: r[0])
+        visits = [[rows[0]]]
+        for row in rows[1:]:
+            if row[0] - visits[-1][-1][0] < gap:
+                visits[-1].append(row)
+            else:
+                visits.append([row])
+        for visit in visits:
+            kinds = [kind for _, kind, _ in visit]
+            counts = (len(visit), *[kinds.count(k) for k in ("VIEW_PRODUCT", "ADD_CART", "PURCHASE")])
+            paid = sum(price for _, kind, price in visit if kind == "PURCHASE")
+            expected.add((user, visit[0][0], visit[-1][0], *counts, paid))
+    found = plans.shopping_sessions(spark, folder).selectExpr(
+        "user", "unix_micros(inicio)", "unix_micros(fin)", "eventos", "vistas", "carritos", "compras", "importe"
+    )
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(expected)
+    assert set(rows) == expected
+
+
+def test_a_gap_of_exactly_thirty_minutes_parts_sessions(spark):
+    """Events made up for this test."""
+    times = ["2026-01-01T10:20", "2026-01-01T10:49:59.999999", "2026-01-01T11:19:59.999999", "2026-01-01T11:20", "2026-01-01T11:20"]
+    rows = [("u", "PURCHASE", "p", None, None, 2, t) for t in times]
+    events = spark.createDataFrame(rows, "user string, event string, product string, category string, city string, price int, timestamp string")
+    found = ev.shopping_sessions(events).orderBy("inicio").collect()
+    assert [(r.eventos, r.importe) for r in found] == [(2, 4), (2, 4)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_first_faults_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    good = py_events(folder)
+    records = {}
+    for r in pq.read_table(f"{folder}/event_log.parquet").to_pylist():
+        if r["topic"] == ev.SHOP_TOPIC:
+            records.setdefault(r["partition"], set()).add(r["offset"])
+    expected = set()
+    for partition, offsets in records.items():
+        stop = (None, None, len(offsets))
+        for n, offset in enumerate(sorted(offsets)):
+            event = good.get((partition, offset))
+            faults = {
+                "decode": event is None,
+                "event": event and event["event"] is None,
+                "timestamp": event and _moment(event["timestamp"]) is None,
+                "product": event and event["event"] == "VIEW_PRODUCT" and event["product"] is None,
+            }
+            fault = next((name for name, bad in faults.items() if bad), None)
+            if fault:
+                stop = (offset, fault, n)
+                break
+        expected.add((partition, *stop))
+    assert {tuple(r) for r in plans.strict_event_stream(spark, folder).collect()} == expected
+
+
+def test_strict_stream_names_the_bad_record(spark, tmp_path):
+    """Messages made up for this test."""
+    good = '{"user": "u", "event": "SEARCH", "timestamp": "2026-01-01T10:00"}'
+    for name, last in (("clean", good), ("broken", '{"event": "VIEW_PRODUCT", "timestamp": "2026-01-01T10:00"}')):
+        rows = [(ev.SHOP_TOPIC, 3, n, None, text.encode(), dt.datetime(2026, 1, 1)) for n, text in enumerate([good, last])]
+        spark.createDataFrame(rows, shop.LOG_SCHEMA).write.parquet(str(tmp_path / name))
+    shop.run_shop_stream(spark, str(tmp_path / "clean"), str(tmp_path / "out"), strict=True)
+    assert [tuple(r) for r in shop.final_counts(spark, str(tmp_path / "out")).collect()] == [("event", "SEARCH", 2)]
+    with pytest.raises(Exception, match="partition 3, offset 1: product"):
+        shop.run_shop_stream(spark, str(tmp_path / "broken"), str(tmp_path / "bad"), strict=True)
