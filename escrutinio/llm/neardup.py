@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.llm.rows import map_partitions, map_rows
-from escrutinio.llm.stages import connected_components, split_groups
+from escrutinio.llm.stages import connected_components, likely_members, split_groups
 from escrutinio.sinks import settle
 
 BANDS = 24
@@ -225,6 +225,7 @@ def near_duplicates(
 
     texts = docs.where("text IS NOT NULL").withColumnsRenamed({"doc_id": "node", "text": "value"})
     members = split_groups(groups.withColumnRenamed("component", "key"), "key", "node", TEXT_GROUP)
+    texts = likely_members(texts, "node", groups.select("node"))
     components = connected_components(_link_groups(texts.join(members, "node"), surely_similar))
 
     named = (

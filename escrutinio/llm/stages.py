@@ -7,6 +7,32 @@ from pyspark.sql import functions as F
 
 from escrutinio.sinks import settle
 
+# Bits of the map that stands for a set of ids: 16 MB, whatever the number of ids.
+MAP_BITS = 1 << 27
+
+
+def likely_members(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` is among ``ids`` (one column), and a few others.
+
+    Use it before a join that would shuffle long rows only to drop most of them.
+    The ids are marked in a bit map of fixed size, which is what Spark
+    broadcasts; the more ids, the more other rows stay, and none is ever lost.
+    """
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(MAP_BITS)) + 1
+    marks = ids.select(place(ids.columns[0]).alias("place"))
+    maps = (
+        marks.select(F.bitmap_bucket_number("place").alias("bucket"), F.bitmap_bit_position("place").alias("at"))
+        .repartition("bucket")  # places are smaller than the maps made from them
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("at").alias("bits"))
+    )
+    at = F.bitmap_bit_position(place(column))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    return (
+        frame.join(F.broadcast(maps), F.bitmap_bucket_number(place(column)) == F.col("bucket")).where(marked).select(*frame.columns)
+    )
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every node of the undirected links ``(a, b)``.

@@ -231,3 +231,12 @@ def test_main_text(spark):
         want = "\n".join(b.text for b in pages.read_blocks(page) if "article" in b.path)
         assert found[at].text == want and found[at].n_chars == len(want)
     assert (found[500].text, found[501].text, found[500].n_chars) == ("", "", 0)
+
+
+def test_likely_members_loses_none_and_drops_most(spark):
+    ids = spark.range(-3000, 3000, 3).selectExpr("id AS wanted")
+    rows = spark.range(-50_000, 50_000).selectExpr("id AS node", "string(id) AS text")
+    found = {row.node for row in stages.likely_members(rows, "node", ids).collect()}
+    assert found >= set(range(-3000, 3000, 3))
+    assert len(found) < 2100
+    assert stages.likely_members(rows, "node", ids.limit(0)).isEmpty()
