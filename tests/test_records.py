@@ -2,6 +2,7 @@
 cleaner that reads each file line by line."""
 
 import json
+from random import Random
 
 import pandas as pd
 import pytest
@@ -61,12 +62,12 @@ def brute_force(pdf, **kw):
     return expected, stats
 
 
-def check_repair(spark, df, **kw):
+def check_repair(spark, df, piece_lines=rec.DEFAULT_PIECE, **kw):
     pdf = df.toPandas()
     expected, _ = brute_force(pdf, **kw)
     got = {
         (r.file, r.first_line_no): (r.last_line_no, json.loads(r.record))
-        for r in rec.repair_split_records(df, **kw).collect()
+        for r in rec.repair_split_records(df, piece_lines=piece_lines, **kw).collect()
     }
     assert got.keys() == expected.keys()
     for key, (last, value) in expected.items():
@@ -119,6 +120,16 @@ def test_small_blocks_carry_across(spark):
     assert {(r.file, r.first_line_no) for r in outcomes} == set(expected)
 
 
+@pytest.mark.parametrize("on_failure", ["skip_line", "discard_buffer"])
+def test_repair_in_pieces_matches_sequential(spark, on_failure):
+    # Made up for the test: a pretty-printed file, and one of broken and whole lines in random order.
+    random = Random(5)
+    pretty = "\n".join(json.dumps({"n": n, "deep": {"list": [n, {}]}}, indent=1) for n in range(12)).split("\n")
+    mixed = random.choices(["{", "}", '{"a":', "1}", "[", "]", "2", "", " ", "x", '"t"', ","], k=150)
+    rows = [(file, at + 1, line) for file, lines in (("p", pretty), ("m", mixed)) for at, line in enumerate(lines)]
+    check_repair(spark, lines_frame(spark, rows), on_failure=on_failure, max_buffer_lines=9, piece_lines=10)
+
+
 def test_repair_matches_sequential_on_vote_files(spark, small):
     check_repair(spark, read_table(spark, small, "vote_lines"))
 
