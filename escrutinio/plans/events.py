@@ -4,6 +4,9 @@ keyed tally topic, and consumer positions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,23 +101,27 @@ def resume_stream(
     group_id: str = "flink-tienda",
     topic: str = ev.SHOP_TOPIC,
     commits_path: str | None = None,
+    deliver: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """What ``group_id`` reads next on ``topic``, from its committed position.
 
-    With ``commits_path`` the group's new position is appended there as commit
-    rows once the records are read, so the next run starts after them.
+    The records are written to the shared folder and handed to ``deliver``; only
+    then is the new position appended as commit rows at ``commits_path`` (by
+    default a new location).  Where ``deliver`` fails, nothing is committed and
+    the next run gives the same records again.
     """
     log = _log(spark, folder)
     commits = read_table(spark, folder, "consumer_commits")
     if commits_path:
         try:
             commits = commits.unionByName(spark.read.parquet(commits_path))
-        except Exception as err:  # no commits written yet
-            if "PATH_NOT_FOUND" not in str(err):
+        except AnalysisException as err:  # no commits written yet
+            if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-    rows = ev.resume_stream(log, commits, group_id, topic)
-    if commits_path:
-        ev.next_commits(rows, group_id, topic).write.mode("append").parquet(commits_path)
+    rows = settle(ev.resume_stream(log, commits, group_id, topic), "registros")
+    if deliver:
+        deliver(rows)
+    ev.next_commits(rows, group_id, topic).write.mode("append").parquet(commits_path or work_location(spark, "posiciones"))
     return rows
 
 

@@ -174,6 +174,12 @@ def test_stream_restart_equals_batch(spark, small):
 
 def test_consumer_resume_commits(spark, small):
     commits = tempfile.mkdtemp(prefix="commits-") + "/commits"
+
+    def broken(rows):
+        raise OSError("the reader failed")
+
+    with pytest.raises(OSError):
+        plans.resume_stream(spark, small, commits_path=commits, deliver=broken)
     first = plans.resume_stream(spark, small, commits_path=commits).count()
     lag = plans.consumer_lag(spark, small).filter("group_id = 'flink-tienda' and topic = 'eventos-tienda'")
     assert first == sum(r.lag if r.lag is not None else r.log_end_offset for r in lag.collect())
