@@ -29,8 +29,8 @@ from escrutinio.session import work_location
 CAPACITY = 2048
 END_ID = 1
 CACHED_WORDS = 600_000
-# Between a letter and the ASCII marks after it, where the tokenizer always cuts.
-_BEFORE_MARKS = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
+# An ASCII mark after a letter, where the tokenizer always cuts; marks are rarer, so they are looked for first.
+_MARK_AFTER_LETTER = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W\d_].)")
 
 
 @lru_cache(maxsize=4)
@@ -67,13 +67,16 @@ class WordEncoder:
 
     def __call__(self, text: str) -> bytes:
         if "<|" not in text:  # such text may name a special token, which must stay whole
-            text = _BEFORE_MARKS.sub(" ", text)
+            text = _MARK_AFTER_LETTER.sub(r" \g<0>", text)
             if _is_latin(text):
                 text = text.lower()
         words = space_words(text)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := {word for word in words if word not in self.known}:
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:  # some words are new
+            if len(self.known) > CACHED_WORDS:
+                self.known = {}
+            new = set(words).difference(self.known)
             self._learn_stems([word for word in new if word.isalpha()])
             self._learn_each([word for word in new if not word.isalpha()])
         return b"".join(map(self.known.__getitem__, words))
