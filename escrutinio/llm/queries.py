@@ -53,7 +53,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line chunks that another one holds first."""
+    """Every document without the passages that another one holds first."""
     return drop_repeated_chunks(read_table(spark, folder, "documents"))
 
 

@@ -192,6 +192,23 @@ def test_line_chunks(spark, texts):
     assert len(found[1].text.split("\n")) == found[1].n_lines - found[1].n_removed_lines
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3, 4, 5])
+def test_short_repeated_passages_go_whole(spark, n_lines):
+    docs, want = [], []
+    for at in range(12):
+        passage = [f"line {n} of passage {at}" for n in range(n_lines)] if n_lines > 1 else [prose(at, 60).replace("\n", " ")]
+        docs += ["\n".join([f"before {at}", *passage, f"after {at}"]), "\n".join([f"ahead {at}", "", *passage, "", f"behind {at}"])]
+        want += [docs[-2], f"ahead {at}\n\nbehind {at}"]
+    found = by_id(linechunks.drop_repeated_chunks(table(spark, docs)))
+    assert [found[at].text for at in range(len(docs))] == want
+
+
+def test_repeated_lines_within_a_text(spark):
+    docs = ["x\nx", "x\nx\nx\ny\n", "a\nb\nc\na\nb\nd", "\na\nb\n\n", "b\nd"]
+    found = by_id(linechunks.drop_repeated_chunks(table(spark, docs)))
+    assert [found[at].text for at in range(len(docs))] == ["x\nx", "y\n", "a\nb\nc\nd", "", ""]
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "the and with from of is to", "bb": "der und mit von ist zu nicht", "cc": "le et avec de est pour une"}
     rows = []
