@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it wrote.  All but the last return
-documents with the columns they came with.
+documents with the columns they came with and ``row_key``, a number of each
+row's own: document ids can be null or repeated, so the stages decide and join
+on that number.  Of copies, the row with the smallest one stays.
 """
 
 from __future__ import annotations
@@ -18,25 +20,36 @@ from escrutinio.sinks import settle
 from escrutinio.sources.tables import read_table
 
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with their row keys; new keys are written, so that every later read finds the same."""
+    return docs if ROW in docs.columns else settle(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
 def _without(docs: DataFrame, verdicts: DataFrame, rejected) -> DataFrame:
-    """Documents that no rejected verdict names; the removed are the fewer, so only their ids move."""
-    gone = settle(verdicts.where(rejected).select(F.col("doc_id").alias("gone")), "removed")
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """Documents that no rejected verdict names; the removed are the fewer, so only their keys move."""
+    gone = settle(verdicts.where(rejected).select(F.col(ROW).alias("gone")), "removed")
+    return docs.join(gone, docs[ROW] == gone["gone"], "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the word and compression rules."""
+    if ROW not in docs.columns:  # read once here, so the keys are written with the result
+        docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     others = tuple(name for name in docs.columns if name != "doc_id")
     return quality_rules(docs, carry=others).where("kept").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of several lines that another one holds first.
+    """Documents without the passages that another one holds first.
 
     A document of which nothing is left is a copy and goes; ``n_chars`` follows the text.
     """
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    left = drop_repeated_chunks(docs, carry=others).where("text IS NULL OR text <> '' OR n_removed_lines = 0")
+    docs = _keyed(docs)
+    others = tuple(name for name in docs.columns if name not in (ROW, "text"))
+    left = drop_repeated_chunks(docs, ROW, carry=others).where("text IS NULL OR text <> '' OR n_removed_lines = 0")
     if "n_chars" in others:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
@@ -44,12 +57,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs), ~F.col("kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(docs, ROW), ~F.col("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no window of a benchmark item."""
-    return _without(docs, benchmark_overlap(docs, read_table(spark, folder, "benchmark")), F.col("contaminated"))
+    docs = _keyed(docs)
+    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"), ROW)
+    return _without(docs, found, F.col("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
