@@ -32,7 +32,7 @@ BANDS = (
     (16000, 1.7, 3.6),
 )
 CHUNK_BYTES = 4096
-# A document fails when more than this share of its whole chunks leave the band.
+# A document fails when more than this share of its bytes lies in chunks outside their band.
 MAX_BAD_CHUNKS = 0.5
 
 COLUMNS = {
@@ -76,7 +76,7 @@ def repeated_lines(data: bytes) -> int:
 
 
 def compression(data: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS) -> tuple[float, float, bool]:
-    """Whole-document ratio, share of chunks outside their band, and the verdict."""
+    """Whole-document ratio, share of the bytes in chunks outside their band, and the verdict."""
     starts = [band[0] for band in bands]
 
     def measure(part: bytes) -> tuple[float, bool]:
@@ -85,8 +85,9 @@ def compression(data: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS)
         return ratio, least <= ratio <= most
 
     ratio, good = measure(data)
-    chunks = [data[at : at + CHUNK_BYTES] for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not measure(chunk)[1] for chunk in chunks) / len(chunks) if len(chunks) > 1 else 0.0
+    chunks = [data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
+    # A single chunk is the whole document, which is measured already.
+    bad = sum(len(chunk) for chunk in chunks if not measure(chunk)[1]) / len(data) if len(chunks) > 1 else 0.0
     return ratio, bad, good and bad <= MAX_BAD_CHUNKS
 
 

@@ -65,6 +65,16 @@ def test_quality_statistics(spark, texts):
     assert quality.quality_rules(table(spark, [])).count() == 0
 
 
+def test_the_last_chunk_counts_by_its_bytes():
+    # Random letters made up for the test, as encoded data would look.
+    junk = "".join(random.Random(1).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=3000)).encode()
+    text = prose(1, 6000).encode()[: 2 * quality.CHUNK_BYTES]
+    compressor = quality.zstandard.ZstdCompressor(level=3)
+    assert quality.compression(text, compressor)[1] == 0
+    assert quality.compression(text + junk, compressor)[1] == 3000 / (len(text) + 3000)
+    assert quality.compression(text[: quality.CHUNK_BYTES] + junk, compressor)[1] == 3000 / (quality.CHUNK_BYTES + 3000)
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     docs = [*texts, *(texts[1].replace("a", "e", n) for n in range(0, 60, 6))]
     found = by_id(neardup.near_duplicates(table(spark, docs), shingle_words=3, threshold=0.85))
