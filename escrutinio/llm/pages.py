@@ -104,7 +104,7 @@ def read_blocks(page: str) -> list[Block]:
                         if stack[at][0] not in INLINE:
                             break
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"]))
-                stack.append((tag, tuple(names.lower().split()[:8])))
+                stack.append((tag, tuple(names.lower().split())))
     close()
     return blocks
 

@@ -247,6 +247,13 @@ def test_cotraining_on_held_documents(spark):
     assert len(found) == 301 and all(found[at].kept == (at % 3 > 0) for at in range(150, 300))
 
 
+def test_all_names_of_an_element_are_read():
+    names = [f"utility-{n}" for n in range(20)]
+    (block,) = pages.read_blocks(f'<article><div class="{" ".join(names)} comments"><p>Nice.</p></div></article>')
+    assert block.path == ("article", "div", *names, "comments", "p")
+    assert pages.named_part(block.path) == 0
+
+
 def test_main_text(spark):
     chance, rows = random.Random(4), []
     for at in range(120):
