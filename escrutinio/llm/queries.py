@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escrutinio.llm.cotraining import score_documents
 from escrutinio.llm.decontaminate import benchmark_overlap
 from escrutinio.llm.language import identify_languages
 from escrutinio.llm.linechunks import drop_repeated_chunks
+from escrutinio.llm.manifest import prove_rows, record_digest
 from escrutinio.llm.neardup import near_duplicates
+from escrutinio.llm.neighbours import nearest_neighbours
 from escrutinio.llm.packing import pack_documents
 from escrutinio.llm.pages import extract_main_text
 from escrutinio.llm.quality import quality_rules
 from escrutinio.llm.repeats import remove_repeats
+from escrutinio.llm.resampling import resample_documents
 from escrutinio.llm.tokencount import count_tokens
 from escrutinio.sources.tables import read_table
 
@@ -65,3 +69,29 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the digest of the rest."""
     return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, one tree per language.
+
+    To show that a changed row is found, about every seventh document is checked
+    as if its ``n_chars`` were one higher.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.col(name) + 1 if name == "n_chars" else F.col(name) for name in columns]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = record_digest([F.col(name) for name in columns])
+    claimed = F.when(chosen, record_digest(altered)).otherwise(leaf)
+    documents = read_table(spark, folder, "documents")
+    return prove_rows(documents.select("doc_id", F.col("lang").alias("tree_name"), leaf.alias("leaf"), claimed.alias("claimed")))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts."""
+    return resample_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
