@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from escrutinio.functions.numbering import number_rows
 from escrutinio.session import configure
 from escrutinio.sinks import settle
 
@@ -43,7 +44,7 @@ LINK_COLUMNS = "node bigint, near bigint, closeness float"
 
 @dataclass
 class NeighbourGraph:
-    """``nodes`` (node, vector, length, code): distinct vectors.  ``members`` (node, vec_id): the rows that hold
+    """``nodes`` (node, vector, length, mark, code): distinct vectors.  ``members`` (node, vec_id): the rows that hold
     them.  ``links`` (node, near): the graph, one row a node."""
 
     nodes: DataFrame
@@ -53,11 +54,14 @@ class NeighbourGraph:
 
 
 def usable_vectors(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``vec_id, vector, length`` of the vectors that have a direction: no null or non-finite component, not zero."""
-    vector = F.col(vector_column).cast("array<double>")
+    """``vec_id, vector, length, mark`` of the vectors that have a direction: no null or non-finite component, not zero.
+
+    ``mark`` is a hash, which Spark sorts by much faster than by whole vectors.
+    """
+    vector = F.transform(F.col(vector_column).cast("array<double>"), lambda x: x + 0.0)  # -0.0 becomes 0.0
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows = frame.select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector")).withColumn("length", length)
-    return rows.where("length > 0 AND length < double('Infinity')")
+    return rows.where("length > 0 AND length < double('Infinity')").withColumn("mark", F.xxhash64("vector"))
 
 
 def best_links(links: DataFrame, number: int) -> DataFrame:
@@ -90,30 +94,19 @@ def directions_of(codes: pa.Array) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def first_links(batches: Iterator[pa.RecordBatch], number: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Each vector's closest among the ``block`` that lie around it in the order of the rows."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        nodes, vectors = table.column(0).to_numpy(), directions_of(table.column(1).combine_chunks())
-        close = vectors @ vectors.T
-        np.fill_diagonal(close, -2)
-        k = min(number, len(nodes) - 1)
-        best = np.argpartition(-close, k - 1, axis=1)[:, :k] if k else np.zeros((len(nodes), 0), int)
-        found = [np.repeat(nodes, k), nodes[best].ravel(), np.take_along_axis(close, best, 1).ravel()]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "near", "closeness"])
-
-    held: list[pa.RecordBatch] = []
+def first_links(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
+    """Each vector's closest among those of its block; a row holds the lists ``node`` and ``code`` of a block."""
     for batch in batches:
-        held.append(batch)
-        while sum(b.num_rows for b in held) >= 2 * block:  # the rest is never a small block of its own
-            table = pa.Table.from_batches(held)
-            yield compare(table.slice(0, block))
-            held = table.slice(block).to_batches()
-    if held:
-        table = pa.Table.from_batches(held)
-        half = -(-table.num_rows // 2) if table.num_rows > block else table.num_rows
-        for at in range(0, table.num_rows, max(1, half)):
-            yield compare(table.slice(at, half))
+        for row in range(batch.num_rows):
+            members = batch.column(0)[row].values
+            nodes, vectors = members.field("node").to_numpy(), directions_of(members.field("code"))
+            close = vectors @ vectors.T
+            np.fill_diagonal(close, -2)
+            k = min(number, len(nodes) - 1)
+            if k:
+                best = np.argpartition(-close, k - 1, axis=1)[:, :k]
+                found = [np.repeat(nodes, k), nodes[best].ravel(), np.take_along_axis(close, best, 1).ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "near", "closeness"])
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +139,15 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def build_graph(vectors: DataFrame, copies: int, links: int = LINKS, max_rounds: int = MAX_ROUNDS) -> NeighbourGraph:
-    """The graph over ``vectors`` (vec_id, vector, length), all of one dimension.
+    """The graph over ``vectors`` (see ``usable_vectors``), all of one dimension.
 
     Equal vectors are one node, which knows the ``copies`` smallest ids that hold
     it: of equally near rows, only those can be among the nearest.
     """
-    same = Window.partitionBy("vector").orderBy("vec_id")
+    same = Window.partitionBy("mark", "vector").orderBy("vec_id")
     few = vectors.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= copies).distinct()
     few = settle(few.withColumn("node", F.first("vec_id").over(same)), "vectors")
-    distinct = few.where("copy = 1").select("node", "vector", "length")
+    distinct = few.where("copy = 1").select("node", "vector", "length", "mark")
     codes = settle(
         distinct.mapInArrow(lambda batches: shorten(batches, DIRECTIONS), "node bigint, code binary, sides array<int>"), "codes"
     )
@@ -162,8 +155,10 @@ def build_graph(vectors: DataFrame, copies: int, links: int = LINKS, max_rounds:
 
     found = None
     for direction in range(DIRECTIONS if size > BLOCK else 1):
-        beside = codes.orderBy(F.col("sides")[direction], F.xxhash64("node")).select("node", "code")
-        part = beside.mapInArrow(lambda batches: first_links(batches, links, BLOCK), LINK_COLUMNS)
+        order = [F.col("sides")[direction], F.xxhash64("node")]
+        beside = number_rows(codes, order, "place").groupBy(F.floor((F.col("place") - 1) / BLOCK).alias("block"))
+        blocks = beside.agg(F.collect_list(F.struct("node", "code")).alias("members")).select("members")
+        part = blocks.mapInArrow(lambda batches: first_links(batches, links), LINK_COLUMNS)
         found = part if found is None else found.unionByName(part)
     known = settle(best_links(found.withColumn("fresh", F.lit(True)), links), "links")
 
@@ -197,12 +192,13 @@ def walk(batches: Iterator[pa.RecordBatch], beam: int, step: int) -> Iterator[pa
     """
     for batch in batches:
         rows = []
-        for query, code, best, close, done, reached in zip(*(column.to_pylist() for column in batch.columns)):
+        for row in range(batch.num_rows):
+            query, code, best, close, done = (column[row].as_py() for column in batch.columns[:5])
             nodes, closeness, past = np.array(best, np.int64), np.array(close, np.float32), np.array(done, bool)
-            if reached:
-                ids = np.array([r["node"] for r in reached], np.int64)
-                mine = directions_of(pa.array([code]))[0]
-                scores = directions_of(pa.array([r["code"] for r in reached])) @ mine
+            reached = batch.column(5)[row].values
+            if reached is not None:
+                ids = reached.field("node").to_numpy()
+                scores = directions_of(reached.field("code")) @ directions_of(pa.array([code]))[0]
                 new = ~np.isin(ids, nodes)
                 nodes = np.concatenate([nodes, ids[new]])
                 closeness = np.concatenate([closeness, scores[new]])
@@ -222,7 +218,7 @@ WALK_COLUMNS = "query bigint, code binary, best array<bigint>, close array<float
 
 
 def greedy_search(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int = BEAM, step: int = STEP) -> DataFrame:
-    """``query, node``: the ``wanted`` nodes nearest to each of ``queries`` (vec_id, vector, length), by shortened vectors.
+    """``query, node``: the ``wanted`` nodes nearest to each of ``queries``, by shortened vectors.
 
     Every search begins at the same few nodes and, when the graph holds the
     query's own vector, there too.  It goes on from the best nodes found until
@@ -231,7 +227,7 @@ def greedy_search(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam:
     codes = graph.nodes.select("node", "code")
     entries = [row.node for row in graph.links.select("node").orderBy(F.xxhash64("node")).limit(ENTRIES).collect()]
     everywhere = queries.select(F.col("vec_id").alias("query"), F.explode(F.array(*map(F.lit, entries)).cast("array<bigint>")).alias("node"))
-    at_home = queries.join(graph.nodes.select("node", "vector"), "vector").select(F.col("vec_id").alias("query"), "node")
+    at_home = queries.join(graph.nodes.select("node", "vector", "mark"), ["mark", "vector"]).select(F.col("vec_id").alias("query"), "node")
     reached = everywhere.unionByName(at_home)
     nothing = [F.array().cast(kind).alias(name) for name, kind in (("best", "array<bigint>"), ("close", "array<float>"), ("done", "array<boolean>"))]
     coded = queries.mapInArrow(lambda batches: shorten(batches, 1), "query bigint, code binary, sides array<int>")
@@ -268,7 +264,7 @@ def nearest_neighbours(
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     one_size = F.size("vector") == (common.n if common else 0)
     asked = usable_vectors(queries, id_column, vector_column).where(one_size).groupBy("vec_id")
-    asked = settle(asked.agg(F.min(F.struct("vector", "length")).alias("v")).select("vec_id", "v.*"), "queries")
+    asked = settle(asked.agg(F.min(F.struct("vector", "length", "mark")).alias("v")).select("vec_id", "v.*"), "queries")
     graph = build_graph(usable.where(one_size), k + 1)
 
     # More than k, since shortened vectors can swap near neighbours.
