@@ -38,11 +38,9 @@ def runoff_calls(responses: DataFrame) -> DataFrame:
     id is one of its own and never counted.  Blank and null votes elect nobody.
     ``decidido`` is true when the lead exceeds the voters of the missing sheets.
     """
-    items = listed_items(responses).select(
-        "ubigeo_distrito",
-        as_bigint(F.col("item"), "id").alias("request_id"),
-        as_bigint(F.col("item"), "totalElectoresHabiles").alias("electores"),
-    )
+    item = F.col("item")
+    fields = [as_bigint(item, "id").alias("request_id"), as_bigint(item, "totalElectoresHabiles").alias("electores")]
+    items = listed_items(responses, fields).select("ubigeo_distrito", "request_id", "electores")
     named = (
         items.where("request_id IS NOT NULL")
         .groupBy("ubigeo_distrito", "request_id")

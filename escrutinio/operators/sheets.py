@@ -8,7 +8,7 @@ those rows whose request key names a page or a sheet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import as_array, as_bigint, as_double, as_text
@@ -123,12 +123,13 @@ def _typed(value, member: str, kind: str):
 # ---------------------------------------------------------------- listings
 
 
-def listed_items(responses: DataFrame) -> DataFrame:
+def listed_items(responses: DataFrame, fields: list[Column]) -> DataFrame:
     """Every listed sheet of the usable listing pages.
 
-    Columns: ``ubigeo_distrito, pagina, posicion, item`` (variant) and
-    ``total_paginas`` (the district's page-0 total).  Pages at or beyond that
-    total are ignored; a district without a usable page 0 gives nothing.
+    Columns: ``ubigeo_distrito, pagina, posicion``, then ``fields`` (read from the
+    variant ``item``) and ``total_paginas`` (the district's page-0 total).  Pages
+    at or beyond that total are ignored; a district without a usable page 0
+    gives nothing.  Only the fields move between tasks, never whole pages.
     """
     pages = responses.filter(F.col("request_key").rlike(LISTING_KEY))
     district, page = listing_request_parts()
@@ -136,37 +137,24 @@ def listed_items(responses: DataFrame) -> DataFrame:
     totals = pages.filter(F.col("pagina") == 0).select(
         "ubigeo_distrito", as_bigint(F.col("data"), "totalPaginas").alias("total_paginas")
     )
-    kept = pages.join(totals, "ubigeo_distrito").filter(
+    items = pages.select("ubigeo_distrito", "pagina", F.posexplode(as_array(F.col("data"), "content")).alias("posicion", "item"))
+    items = items.select("ubigeo_distrito", "pagina", F.col("posicion").cast("int").alias("posicion"), *fields)
+    return items.join(totals, "ubigeo_distrito").filter(
         F.col("total_paginas").isNull() | (F.col("pagina") < F.col("total_paginas"))
     )
-    return kept.select(
-        "ubigeo_distrito",
-        "pagina",
-        F.posexplode(as_array(F.col("data"), "content")).alias("posicion", "item"),
-        "total_paginas",
-    ).withColumn("posicion", F.col("posicion").cast("int"))
 
 
 def read_listing_pages(responses: DataFrame) -> DataFrame:
     """``ubigeo_distrito, pagina, posicion, id_acta, codigo_mesa, total_paginas``."""
-    return listed_items(responses).select(
-        "ubigeo_distrito",
-        "pagina",
-        "posicion",
-        as_bigint(F.col("item"), "id").alias("id_acta"),
-        as_text(F.col("item"), "codigoMesa").alias("codigo_mesa"),
-        "total_paginas",
-    )
+    item = F.col("item")
+    return listed_items(responses, [as_bigint(item, "id").alias("id_acta"), as_text(item, "codigoMesa").alias("codigo_mesa")])
 
 
 def sheet_listing(responses: DataFrame) -> DataFrame:
     """Geography of the listing district, then the twenty listing fields."""
-    items = listed_items(responses)
+    items = listed_items(responses, [_typed(F.col("item"), m, t).alias(c) for m, c, t in LISTING_FIELDS])
     geo = district_table(responses).drop("longitud_ubigeo_distrito")
-    joined = items.join(geo, "ubigeo_distrito")
-    return joined.select(
-        *GEO_COLUMNS, *[_typed(F.col("item"), m, t).alias(c) for m, c, t in LISTING_FIELDS]
-    )
+    return items.join(geo, "ubigeo_distrito").select(*GEO_COLUMNS, *[c for _, c, _ in LISTING_FIELDS])
 
 
 def detail_candidates(responses: DataFrame, descargar_detalle: bool = True) -> DataFrame:
@@ -212,14 +200,15 @@ def sheet_summary(documents: DataFrame) -> DataFrame:
     )
 
 
-def vote_options(documents: DataFrame) -> DataFrame:
+def vote_options(documents: DataFrame, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One row per ballot option: ``request_id``, document ``id_acta`` and
-    ``codigo_mesa``, and ``option`` (variant)."""
+    ``codigo_mesa``, the columns ``carry``, and ``option`` (variant)."""
     doc = F.col("doc")
     return documents.select(
         "request_id",
         as_bigint(doc, "id").alias("id_acta"),
         as_text(doc, "codigoMesa").alias("codigo_mesa"),
+        *carry,
         F.explode(as_array(doc, "detalle")).alias("option"),
     )
 
@@ -280,9 +269,9 @@ def geo_vote_options(responses: DataFrame) -> DataFrame:
     A sheet listed under two districts gives its options once per listing; a
     sheet never listed gives none.  Columns: those of ``vote_options`` plus GEO.
     """
-    options = vote_options(sheet_documents(responses))
     listings = listing_geography(responses).withColumnRenamed("id_acta", "request_id")
-    return options.join(listings, "request_id")
+    # Joined as one row per sheet; only then do its options become rows.
+    return vote_options(sheet_documents(responses).join(listings, "request_id"), GEO_COLUMNS)
 
 
 def attach_geo_context(responses: DataFrame) -> DataFrame:

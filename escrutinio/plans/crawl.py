@@ -167,6 +167,17 @@ def vote_tally(spark: SparkSession, folder: str) -> DataFrame:
     return tally.vote_tally_from_options(*_options_and_listings(spark, folder))
 
 
+def landed_vote_tally(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The same tally from the raw table at ``target``, after landing what is new in ``folder``.
+
+    The raw table is bucketed by request: no response moves between tasks.
+    """
+    target = target or work_location(spark, "crudo")
+    landing.land_raw(spark, _raw(spark, folder), target)
+    chosen = landing.chosen_landed(spark, target)
+    return tally.vote_tally_from_options(sheets.vote_options(sheets.sheet_documents(chosen)), sheets.listing_geography(chosen))
+
+
 def vote_tally_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Total votes by listing district and party, with the department name."""
     return tally.vote_tally_by_district_from_options(*_options_and_listings(spark, folder))

@@ -1,13 +1,15 @@
 """Landing responses and writing the election tables.
 
-The raw table keeps every decoded response once, partitioned by endpoint, so
-later runs read it instead of fetching again; responses already landed are
-left out with an anti-join on ``response_id``.  The election job rebuilds its
-eight tables from the responses and replaces them on a re-run.
+The raw table keeps every decoded response once.  It is partitioned by endpoint
+and bucketed by request, so a job that reads it picks the latest response of
+each request where the rows lie, without moving a payload between tasks.  The
+election job rebuilds its eight tables from the responses and replaces them on
+a re-run.
 """
 
 from __future__ import annotations
 
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,38 +17,58 @@ from pyspark.sql import functions as F
 from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets
 from escrutinio.sinks import settle
-from escrutinio.sources.responses import chosen_responses
+from escrutinio.sources.responses import chosen_decoded, chosen_responses
 
-RAW_SCHEMA = "response_id bigint, request_key string, fetched_at timestamp, payload string, endpoint string"
+RAW_COLUMNS = "response_id bigint, request_key string, url string, status int, fetched_at timestamp, payload string"
+# Buckets of the raw table.  Every run that shares a table must use the same number.
+RAW_BUCKETS = 64
 
 
 def decoded_ok(responses: DataFrame) -> DataFrame:
-    return (
-        payloads.decode_bodies(responses)
-        .filter(F.col("outcome") == "ok")
-        .select("response_id", "endpoint", "request_key", "fetched_at", "payload")
-    )
-
-
-def read_raw(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).option("basePath", target).parquet(target).select(
-        "response_id", "endpoint", "request_key", "fetched_at", "payload"
-    )
-
-
-def land_raw(spark: SparkSession, responses: DataFrame, target: str) -> None:
-    """Append the decoded responses not yet in ``target``, partitioned by endpoint."""
-    new = decoded_ok(responses)
-    try:
-        landed = read_raw(spark, target).select("response_id")
-        landed.limit(1).collect()
-    except Exception as err:  # nothing landed yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        landed = None
-    if landed is not None:
-        new = new.join(landed, "response_id", "left_anti")
-    new.write.mode("append").partitionBy("endpoint").parquet(target)
+    decoded = payloads.decode_bodies(responses).filter(F.col("outcome") == "ok")
+    return decoded.select("response_id", "request_key", "url", "status", "fetched_at", "payload", "endpoint")
+
+
+def raw_table(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> str:
+    """Make the raw table at ``target`` known to the session, new or landed before, and return its name.
+
+    Bucketing is known to the catalog alone, so the files must be read by this name.
+    """
+    name = "crudo_" + hashlib.sha256(f"{target} {buckets}".encode()).hexdigest()[:16]
+    if not spark.catalog.tableExists(name):
+        place = target.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({RAW_COLUMNS}, endpoint string) USING parquet PARTITIONED BY (endpoint) "
+            f"CLUSTERED BY (request_key) SORTED BY (request_key) INTO {buckets} BUCKETS LOCATION '{place}'"
+        )
+        try:
+            spark.catalog.recoverPartitions(name)
+        except Exception as err:
+            if "FileNotFoundException" not in str(err):  # else nothing has landed yet
+                raise
+    return name
+
+
+def read_raw(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> DataFrame:
+    """The landed responses: ``response_id, endpoint, request_key, fetched_at, payload``."""
+    return spark.table(raw_table(spark, target, buckets)).select("response_id", "endpoint", "request_key", "fetched_at", "payload")
+
+
+def land_raw(spark: SparkSession, responses: DataFrame, target: str, buckets: int = RAW_BUCKETS) -> None:
+    """Append the decoded responses that are not yet in the raw table at ``target``."""
+    name = raw_table(spark, target, buckets)
+    # Dealt out as the table is bucketed: each task writes one bucket, and the landed rows need not move.
+    new = decoded_ok(responses).repartition(buckets, "request_key")
+    landed = spark.table(name).select("request_key", "response_id")
+    new.join(landed, ["request_key", "response_id"], "left_anti").select(*spark.table(name).columns).write.insertInto(name)
+
+
+def chosen_landed(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> DataFrame:
+    """The latest usable response of every request in the raw table, as ``chosen_responses`` gives them.
+
+    Failed attempts are not landed, so ``intentos`` counts the decoded ones.
+    """
+    return chosen_decoded(spark.table(raw_table(spark, target, buckets)).withColumn("outcome", F.lit("ok")))
 
 
 def quarantine(responses: DataFrame) -> DataFrame:

@@ -21,9 +21,8 @@ LISTING_KEY = r"^raw/actas/listado/(.+)_pagina_([0-9]+)\.json$"
 DETAIL_KEY = r"^raw/actas/detalle/(.+)\.json$"
 
 
-def with_usable_data(responses: DataFrame) -> DataFrame:
-    """Decode bodies and add ``usable`` and ``data`` (a variant, null when unusable)."""
-    decoded = decode_bodies(responses)
+def with_usable_data(decoded: DataFrame) -> DataFrame:
+    """Add ``usable`` and ``data`` (a variant, null when unusable) to responses with an ``outcome`` and a ``payload``."""
     doc = F.when(is_json_object_text(F.col("payload")), as_variant(F.col("payload")))
     data = F.try_variant_get(doc, "$.data", "variant")
     usable = (
@@ -44,9 +43,15 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     be filtered on: Spark moves such a filter below the decoding, so a job
     decodes only the endpoints it reads.
     """
+    return chosen_decoded(decode_bodies(responses))
+
+
+def chosen_decoded(decoded: DataFrame) -> DataFrame:
+    """``chosen_responses`` of responses that are decoded already.  Rows that are
+    bucketed by request stay where they are."""
     request = Window.partitionBy("request_key", "endpoint")
     latest = request.orderBy(F.col("usable").desc(), F.col("fetched_at").desc(), F.col("response_id").desc())
-    rows = with_usable_data(responses).withColumns(
+    rows = with_usable_data(decoded).withColumns(
         {"__rank": F.row_number().over(latest), "intentos": F.count(F.lit(1)).over(request)}
     )
     return rows.filter((F.col("__rank") == 1) & F.col("usable")).select(
