@@ -263,17 +263,14 @@ def first_faults(log: DataFrame) -> DataFrame:
     )
 
 
-def _arrival_second(arrival: Column) -> Column:
-    return F.floor(F.unix_micros(arrival) / F.lit(1_000_000)).cast("bigint")
+ARRIVAL_ORDER = ["arrival", "partition", "offset"]
 
 
 def running_count_history(events_with_arrival: DataFrame) -> DataFrame:
     """Per event, the number of events of its type so far in arrival order
     (append time, then partition, then offset)."""
     rows = events_with_arrival.filter(F.col("event").isNotNull())
-    counted = running_count(
-        rows, ["event"], ["arrival", "partition", "offset"], _arrival_second(F.col("arrival")), "running_total"
-    )
+    counted = running_count(rows.select("partition", "offset", "arrival", "event"), ["event"], ARRIVAL_ORDER, "running_total")
     return counted.select("partition", "offset", "event", "running_total")
 
 
@@ -306,9 +303,8 @@ def format_stream_lines(events_with_arrival: DataFrame) -> DataFrame:
         "partition", "offset", F.lit("CONTEO_EVENTOS").alias("tag"),
         F.concat(F.lit("CONTEO_EVENTOS | "), _show(F.col("event")), F.lit(" = "), _show(F.col("running_total"))).alias("line"),
     )
-    views = running_count(
-        product_views(ev), ["product"], ["arrival", "partition", "offset"], _arrival_second(F.col("arrival")), "n"
-    ).select(
+    seen = product_views(ev).select("partition", "offset", "arrival", "product")
+    views = running_count(seen, ["product"], ARRIVAL_ORDER, "n").select(
         "partition", "offset", F.lit("PRODUCTO_ACTIVO").alias("tag"),
         F.concat(F.lit("PRODUCTO_ACTIVO | "), _show(F.col("product")), F.lit(" = "), _show(F.col("n")), F.lit(" visualizaciones")).alias("line"),
     )

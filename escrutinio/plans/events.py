@@ -58,8 +58,7 @@ def strict_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded events with their append time, kept for jobs that read them in
-    several branches (running counts join per-second totals back)."""
+    """Decoded events with their append time, written once for jobs that read them in several branches."""
     return settle(ev.decoded_with_arrival(_log(spark, folder)), "eventos")
 
 
@@ -161,32 +160,37 @@ def read_event_stream(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.schema("partition int, offset bigint, value string").parquet(f"{output}/records")
 
 
-def _run_stream(spark: SparkSession, folder: str, output: str | None) -> str:
+def _run_stream(spark: SparkSession, folder: str, output: str | None, outputs: tuple[str, ...]) -> str:
     output = output or work_location(spark, "flujo_tienda")
-    shop.run_shop_stream(spark, table_path(folder, "event_log"), output)
+    shop.run_shop_stream(spark, table_path(folder, "event_log"), output, outputs=outputs)
     return output
 
 
 def shop_event_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the shop-event stream and return its final counts: ``counter, key, total``."""
-    return shop.final_counts(spark, _run_stream(spark, folder, output))
+    """Run the shop-event stream with all its outputs and return its final counts: ``counter, key, total``."""
+    return shop.final_counts(spark, _run_stream(spark, folder, output, shop.OUTPUTS))
+
+
+def live_event_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """After each event of the stream, the new count of its type and of the product viewed."""
+    return shop.event_counts(spark, _run_stream(spark, folder, output, ("rejects", "counts")))
 
 
 def event_type_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Final running count per event type from the stream."""
-    counts = shop.final_counts(spark, _run_stream(spark, folder, output))
+    counts = shop.final_counts(spark, _run_stream(spark, folder, output, ("rejects",)))
     return counts.filter(F.col("counter") == "event").select(F.col("key").alias("event"), "total")
 
 
 def product_view_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Final running count of views per product from the stream."""
-    counts = shop.final_counts(spark, _run_stream(spark, folder, output))
+    counts = shop.final_counts(spark, _run_stream(spark, folder, output, ("rejects",)))
     return counts.filter(F.col("counter") == "product").select(F.col("key").alias("product"), F.col("total").alias("views"))
 
 
 def event_count_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every count update the stream emitted, one per key and micro-batch."""
-    return shop.count_updates(spark, _run_stream(spark, folder, output))
+    return shop.count_updates(spark, _run_stream(spark, folder, output, ("rejects",)))
 
 
 # ---------------------------------------------------------------- SQL statements of the results

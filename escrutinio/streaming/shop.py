@@ -1,16 +1,16 @@
 """The shop-event stream: decode, filter, enrich and keep running counts.
 
 The source is the message log as a Parquet table read as a file stream (new
-files of the log become new micro-batches).  Two queries share it:
+files of the log become new micro-batches).  One query reads and decodes each
+record once and writes what a run asks for, each micro-batch under its batch id:
 
-* a stateless query writes the RECIBIDO, FILTRADO and TRANSFORMADO lines of
-  every event and the rejected records, each micro-batch under its batch id
-  (a replayed batch replaces its own output, so each line is written once);
-* a stateful query counts events per type and product views per product.
-  Both counters are one aggregation keyed by (counter, key), so Spark's state
-  store holds one row per key.  Every micro-batch appends its updated counts,
-  one row per key that changed, tagged with the batch id; a replayed batch
-  overwrites its own rows, so a restart neither loses nor repeats counts.
+* ``lines``: the RECIBIDO, FILTRADO and TRANSFORMADO lines of every event;
+* ``rejects``: the records that do not decode or count, with their reason;
+* ``counts``: after each event, the new count of its type and of the product viewed;
+* ``updates``: the new total of every event type and product in the batch.
+
+Totals go on from those of the earlier batches.  A batch that is repeated after a
+stop replaces its own output, so a restart neither loses nor repeats counts.
 
 Counts never expire: the job has no watermark and no time window, and a late
 event counts like any other.
@@ -24,13 +24,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.functions.scan import running_count
 from escrutinio.operators import events as ev
 from escrutinio.session import configure
 
 LOG_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 # Log files that one micro-batch reads at most, so that a long backlog comes in parts.
 FILES_PER_BATCH = 1000
-UPDATES_SCHEMA = "batch_id bigint, counter string, key string, total bigint"
+TOTALS_SCHEMA = "counter string, key string, total bigint"
+UPDATES_SCHEMA = f"batch_id bigint, {TOTALS_SCHEMA}"
+COUNTS_SCHEMA = f"batch_id bigint, partition int, offset bigint, {TOTALS_SCHEMA}"
+OUTPUTS = ("lines", "rejects", "counts")
+# After so many batches all totals are written together, so that a batch reads few earlier ones.
+BATCHES_PER_SNAPSHOT = 64
 
 
 def log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,8 +63,9 @@ def shop_records(stream: DataFrame) -> DataFrame:
 
 
 def counter_rows(decoded: DataFrame) -> DataFrame:
-    """One (counter, key) row per count an accepted event adds: its type, and
-    the product when the event is a product view with a product."""
+    """One row per count an accepted event adds: its type, and the product when
+    the event is a product view with a product.  Columns ``counter, key`` and the
+    event's ``partition, offset, arrival``."""
     accepted = decoded.filter(F.col("reason").isNull() & F.col("event").isNotNull())
     pairs = F.array(
         F.struct(F.lit("event").alias("counter"), F.col("event").alias("key")),
@@ -67,7 +74,7 @@ def counter_rows(decoded: DataFrame) -> DataFrame:
             F.struct(F.lit("product").alias("counter"), F.col("product").alias("key")),
         ),
     )
-    return accepted.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("p.*")
+    return accepted.select("partition", "offset", "arrival", F.inline(F.filter(pairs, lambda p: p.isNotNull())))
 
 
 def stream_lines(batch: DataFrame) -> DataFrame:
@@ -131,77 +138,81 @@ def refuse_faults(batch: DataFrame) -> None:
         raise BadRecord(f"partition {bad['partition']}, offset {bad['offset']}: {bad['motivo']}")
 
 
-def _write_lines_and_rejects(output: str, strict: bool):
-    """Write one micro-batch's lines and rejects under its batch id; a replayed
-    batch replaces its own output."""
+def _write(rows: DataFrame, output: str, name: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
+
+
+def totals_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """``counter, key, total`` after the batches before ``batch_id``."""
+    snapshot = batch_id // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT - 1
+    places = [f"{output}/updates/batch_id={earlier}" for earlier in range(snapshot + 1, batch_id)]
+    if snapshot >= 0:
+        places.append(f"{output}/snapshots/batch_id={snapshot}")
+    if not places:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    # A total only grows, so the largest is the latest.
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*places).groupBy("counter", "key").agg(F.max("total").alias("total"))
+
+
+def _write_batch(output: str, outputs: tuple[str, ...], strict: bool):
+    """Write one decoded micro-batch; a repeated batch replaces its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if strict:
                 refuse_faults(batch)
-            for name, rows in (("lines", stream_lines(batch)), ("rejects", stream_rejects(batch))):
-                (
-                    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(f"{output}/{name}")
-                )
+            if "lines" in outputs:
+                _write(stream_lines(batch), output, "lines", batch_id)
+            if "rejects" in outputs:
+                _write(stream_rejects(batch), output, "rejects", batch_id)
+            rows = counter_rows(batch)
+            earlier = totals_before(batch.sparkSession, output, batch_id).withColumnRenamed("total", "earlier")
+            add = (F.col("total") + F.coalesce("earlier", F.lit(0))).alias("total")
+            if "counts" in outputs:
+                counted = running_count(rows, ["counter", "key"], ev.ARRIVAL_ORDER, "total").join(earlier, ["counter", "key"], "left")
+                _write(counted.select("partition", "offset", "counter", "key", add), output, "counts", batch_id)
+            new = rows.groupBy("counter", "key").agg(F.count("*").alias("total")).join(earlier, ["counter", "key"], "left")
+            _write(new.select("counter", "key", add), output, "updates", batch_id)
+            if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+                latest = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{output}/updates/batch_id={batch_id}")
+                unchanged = earlier.withColumnRenamed("earlier", "total").join(latest, ["counter", "key"], "left_anti")
+                _write(latest.unionByName(unchanged), output, "snapshots", batch_id)
         finally:
             batch.unpersist()
 
     return write
 
 
-def _write_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "counter", "key", F.col("count").alias("total"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
 def run_shop_stream(
     spark: SparkSession,
     log_path: str,
     output: str,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
     strict: bool = False,
+    outputs: tuple[str, ...] = OUTPUTS,
 ) -> None:
     """Run the stream over everything available now and stop.
 
-    ``output`` holds ``lines/``, ``rejects/``, ``updates/`` and the
-    checkpoints; running again continues from the checkpoints.  With ``strict``
-    a bad record ends the run with an error that names its partition, offset and
-    fault; nothing of its micro-batch is written, and counts start only once
-    all records have passed.
+    ``output`` gets ``updates/``, the chosen ``outputs`` and the checkpoint;
+    running again goes on from the checkpoint.  With ``strict`` a bad record ends
+    the run with an error that names its partition, offset and fault, and nothing
+    of its micro-batch is written.
     """
     records = shop_records(log_stream(spark, log_path, max_files_per_trigger))
     decoded = ev.decode_shop_events(records.withColumnRenamed("timestamp", "arrival"))
-    counts = counter_rows(decoded).groupBy("counter", "key").count()
-    lines = (
-        decoded.writeStream.foreachBatch(_write_lines_and_rejects(output, strict))
-        .option("checkpointLocation", f"{output}/_checkpoints/lines")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if strict:
-        lines.awaitTermination()
     (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(f"{output}/updates"))
-        .option("checkpointLocation", f"{output}/_checkpoints/counts")
+        decoded.writeStream.foreachBatch(_write_batch(output, outputs, strict))
+        .option("checkpointLocation", f"{output}/_checkpoints/shop")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    lines.awaitTermination()
+
+
+def event_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The count after every event: ``partition, offset, counter, key, total``."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{output}/counts").select("partition", "offset", "counter", "key", "total")
 
 
 def count_updates(spark: SparkSession, output: str) -> DataFrame:

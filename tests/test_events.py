@@ -140,15 +140,15 @@ def test_running_totals_follow_arrival_order(spark, small):
     assert got == expected
 
 
-def test_running_count_with_small_buckets_spread_keys(spark):
+def test_running_count_of_interleaved_keys(spark):
     from pyspark.sql import functions as F
 
     from escrutinio.functions.scan import running_count
 
     df = spark.range(0, 500).select(
-        (F.col("id") % 3).cast("string").alias("k"), F.col("id").alias("seq"), (F.col("id") / 7).cast("long").alias("b")
+        (F.col("id") % 3).cast("string").alias("k"), F.col("id").alias("seq")
     )
-    got = {r.seq: r.n for r in running_count(df, ["k"], ["seq"], F.col("b"), "n").collect()}
+    got = {r.seq: r.n for r in running_count(df, ["k"], ["seq"], "n").collect()}
     assert all(got[s] == s // 3 + 1 for s in range(500))
 
 
@@ -172,6 +172,24 @@ def test_stream_restart_equals_batch(spark, small):
     assert updates.groupBy("batch_id", "counter", "key").count().filter("count > 1").count() == 0
 
 
+def test_counts_after_each_event_go_on_over_a_restart(spark, small, monkeypatch):
+    monkeypatch.setattr(shop, "BATCHES_PER_SNAPSHOT", 2)
+    log = pq.read_table(f"{small}/event_log.parquet").sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    source, output = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="stream-")
+    fourth = -(-log.num_rows // 4)
+    for part in range(4):  # a run each, so every part is a batch of its own
+        pq.write_table(log.slice(part * fourth, fourth), os.path.join(source, f"part-{part}.parquet"))
+        shop.run_shop_stream(spark, source, output, outputs=("counts",))
+    rows = shop.event_counts(spark, output).collect()
+    got = {(r.partition, r.offset): r.total for r in rows if r.counter == "event"}
+    assert got == {(r.partition, r.offset): r.running_total for r in plans.running_count_history(spark, small).collect()}
+    seen, views = {}, {}
+    for key, event in sorted(py_events(small).items(), key=lambda item: (item[1]["arrival"], *item[0])):
+        if event["event"] == "VIEW_PRODUCT" and event["product"] is not None:
+            seen[event["product"]] = views[key] = seen.get(event["product"], 0) + 1
+    assert {(r.partition, r.offset): r.total for r in rows if r.counter == "product"} == views
+
+
 def test_consumer_resume_commits(spark, small):
     commits = tempfile.mkdtemp(prefix="commits-") + "/commits"
 
