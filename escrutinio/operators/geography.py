@@ -10,10 +10,11 @@ rows), so its joins are small; adaptive execution broadcasts them.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import as_text
+from escrutinio.functions.numbering import number_rows
 from escrutinio.functions.text import normalize_code
 from escrutinio.sources.responses import latest_of_endpoint, url_param
 
@@ -128,13 +129,9 @@ def department_weights(responses: DataFrame) -> DataFrame:
 
 
 def departments_by_weight(weights: DataFrame) -> DataFrame:
-    """Departments ranked by weight, heaviest first, ties by code.
-
-    The ranking window has no partition: its input is the department list, a
-    fixed handful of rows.
-    """
-    order = Window.orderBy(F.col("peso").desc(), F.col("ubigeo").asc())
-    return weights.select(F.row_number().over(order).cast("int").alias("posicion"), "ubigeo", "nombre", "peso")
+    """Departments ranked by weight, heaviest first, ties by code."""
+    ranked = number_rows(weights, [F.desc("peso"), "ubigeo"], "posicion")
+    return ranked.select(F.col("posicion").cast("int").alias("posicion"), "ubigeo", "nombre", "peso")
 
 
 ASSIGNMENT_SCHEMA = "ubigeo string, nombre string, peso bigint, worker int"

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import as_variant, variant_kind
+from escrutinio.functions.numbering import number_rows
 from escrutinio.functions.text import is_integer_text, strip_ws, split_first
 
 UNKNOWN_DEPARTMENT = "DESCONOCIDO"
@@ -171,15 +172,9 @@ def tally_pair_lines(normalized: DataFrame) -> DataFrame:
 
 
 def sorted_tally(tally: DataFrame) -> DataFrame:
-    """The tally numbered in department, then party order (code-point order).
-
-    The numbering window has no partition: a tally has one row per department
-    and party, a bounded set.
-    """
-    order = Window.orderBy("nombre_departamento", "partido")
-    return tally.select(
-        F.row_number().over(order).cast("bigint").alias("posicion"), "nombre_departamento", "partido", "votos"
-    )
+    """The tally numbered in department, then party order (code-point order)."""
+    numbered = number_rows(tally, ["nombre_departamento", "partido"], "posicion")
+    return numbered.select("posicion", "nombre_departamento", "partido", "votos")
 
 
 def tally_reconciliation(from_responses: DataFrame, from_files: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ summed into the vote tally by department and party.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import records as rec
 from escrutinio.operators import tally
 from escrutinio.session import work_location
-from escrutinio.sinks import publish_one, publish_partitions, read_published, settle, write_tsv
+from escrutinio.sinks import settle, write_tsv
+from escrutinio.sinks.versions import publish_parts, read_parts
 from escrutinio.sources.tables import read_table
 
 # Keys a vote record must carry to count in a checked tally.
@@ -90,32 +93,31 @@ def consolidated_votes(lines: DataFrame) -> DataFrame:
     return records.select(worker_of().alias("worker"), "file", "first_line_no", "record")
 
 
-def consolidate_votes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def published_votes(spark: SparkSession, target: str) -> DataFrame:
+    """The consolidated vote set at ``target`` as it stands now."""
+    return read_parts(spark, target, CONSOLIDATED_SCHEMA, "worker").select("worker", "file", "first_line_no", "record")
+
+
+def consolidate_votes(
+    spark: SparkSession, folder: str, target: str | None = None, workers: list[str] | None = None
+) -> DataFrame:
     """Clean every worker's vote files and publish them, one part per worker,
     into ``target`` (a new location in the shared folder by default); returns
-    the consolidated set read back."""
+    the consolidated set read back.  With ``workers`` only their parts are
+    loaded and the others stay; otherwise the files are the whole set."""
     target = target or work_location(spark, "votos_consolidados")
-    publish_partitions(consolidated_votes(_lines(spark, folder)), target, "worker")
-    return read_published(spark, target, CONSOLIDATED_SCHEMA, "worker").select(
-        "worker", "file", "first_line_no", "record"
-    )
+    publish_parts(consolidated_votes(_lines(spark, folder)), target, "worker", workers)
+    return published_votes(spark, target)
 
 
 def publish_shard(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish each worker's consolidated votes twice into one target; every
     publication replaces only that worker's part.  Returns the target read back."""
     target = target or work_location(spark, "votos_publicados")
-    votes = consolidated_votes(_lines(spark, folder))
-    for _ in range(2):
-        publish_partitions(votes, target, "worker")
-    return read_published(spark, target, CONSOLIDATED_SCHEMA, "worker").select(
-        "worker", "file", "first_line_no", "record"
-    )
-
-
-def publish_worker(votes: DataFrame, target: str, worker: str) -> None:
-    """Replace the part of one worker in ``target`` with its rows of ``votes``; none clears it."""
-    publish_one(votes, target, "worker", worker)
+    votes = settle(consolidated_votes(_lines(spark, folder)), "votos")
+    publish_parts(votes, target, "worker")
+    publish_parts(votes, target, "worker", [row.worker for row in votes.select("worker").distinct().collect()])
+    return published_votes(spark, target)
 
 
 def republish_worker(
@@ -134,15 +136,13 @@ def republish_worker(
     target = target or work_location(spark, "votos_republicados")
     lines = _lines(spark, folder)
     votes = settle(consolidated_votes(lines), "votos")
-    publish_partitions(votes, target, "worker")
+    publish_parts(votes, target, "worker")
     if workers is None:
         names = lines.select(worker_of().alias("worker")).distinct().orderBy("worker").limit(2)
         workers = tuple(row.worker for row in names.collect())
     for worker in workers:
-        publish_worker(votes.filter(F.col("file").rlike(rerun)), target, worker)
-    return read_published(spark, target, CONSOLIDATED_SCHEMA, "worker").select(
-        "worker", "file", "first_line_no", "record"
-    )
+        publish_parts(votes.filter(F.col("file").rlike(rerun)), target, "worker", [worker])
+    return published_votes(spark, target)
 
 
 def normalize_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,8 +165,9 @@ def clean_and_tally(spark: SparkSession, folder: str, output: str | None = None)
 
     Writes under ``output`` (a new location in the shared folder by default):
     ``votos_consolidados/`` (JSON lines, one part per worker),
-    ``estadisticas/`` (cleaning counters per file) and ``conteo/`` (the tally).
-    Returns the tally.
+    ``estadisticas/`` (cleaning counters per file) and ``conteo/`` (the tally).  A
+    later run into the same output takes the place of all three; read them with
+    ``published_votes`` and ``published_tally``.  Returns the tally.
     """
     output = output or work_location(spark, "limpieza_y_conteo")
     # The repair runs once; the consolidated set, the counters and the tally
@@ -174,22 +175,25 @@ def clean_and_tally(spark: SparkSession, folder: str, output: str | None = None)
     outcomes = settle(rec.repair_outcomes(_lines(spark, folder)), "lineas_reparadas")
     records = outcomes.filter(F.col("kind") == "record").select("file", "first_line_no", "last_line_no", "record")
     consolidated = records.select(worker_of().alias("worker"), "file", "first_line_no", "record")
-    publish_partitions(consolidated, f"{output}/votos_consolidados", "worker")
-    stats = rec.cleaning_stats(outcomes, [])
-    stats.withColumn("worker", worker_of()).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("worker").json(f"{output}/estadisticas")
+    publish_parts(consolidated, f"{output}/votos_consolidados", "worker")
+    publish_parts(rec.cleaning_stats(outcomes, []).withColumn("worker", worker_of()), f"{output}/estadisticas", "worker")
     result = tally.sum_votes(tally.normalize_records(records, "record"), ["nombre_departamento", "partido"])
     write_tsv(
         result,
-        f"{output}/conteo",
+        f"{output}/conteo/load={time.time_ns():020d}",
         ["nombre_departamento", "partido", "votos"],
         order=["nombre_departamento", "partido"],
-        single_file=True,
     )
     return result
 
 
+def published_tally(spark: SparkSession, output: str) -> DataFrame:
+    """The tab-separated lines of the tally that the latest run of ``clean_and_tally`` wrote."""
+    lines = spark.read.schema("line string, load string").text(f"{output}/conteo")
+    latest = lines.agg(F.max("load")).first()[0]
+    return lines.where(F.col("load") == latest).select("line")
+
+
 def merge_tally_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Sum ``DEPARTMENT|PARTY<TAB>votes`` lines built from the normalized vote lines."""
     return tally.merge_tally_pairs(tally.tally_pair_lines(normalize_votes(spark, folder)))
@@ -208,7 +212,6 @@ def write_tally_tsv(spark: SparkSession, folder: str, path: str | None = None) -
         path,
         ["nombre_departamento", "partido", "votos"],
         order=["nombre_departamento", "partido"],
-        single_file=True,
     )
     return spark.read.text(path).select(F.col("value").alias("line"))
 

@@ -1,24 +1,16 @@
-"""Writers: JSON lines, tab-separated text, per-worker publication and log tables.
+"""Writers: JSON lines, tab-separated text and log tables.
 
 Every writer takes its target location as an argument and never writes over a
-table it reads from.  Writers that replace output replace only the partitions
-they write (dynamic partition overwrite), so a worker's re-run leaves the
-other workers' output alone.
+table it reads from.  ``versions`` holds the writer that replaces parts of a set.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.session import work_location
 
-# Characters that a partition's folder name holds as % and two hex digits.
-_ESCAPED_IN_PATHS = re.compile(r"""["#%'*/:=?\\{\[\]^\x00-\x1f\x7f]""")
-
-
 def settle(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
@@ -38,48 +30,13 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
-def publish_partitions(df: DataFrame, target: str, partition_col: str) -> None:
-    """Replace the partitions of ``target`` that ``df`` holds and keep the others.
-
-    ``target`` may be any file-system URI the cluster can write to.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy(partition_col)
-        .json(target)
-    )
-
-
-def publish_one(df: DataFrame, target: str, partition_col: str, value: str) -> None:
-    """Replace the part of ``value`` in ``target`` with its rows in ``df``, also when there are none."""
-    folder = _ESCAPED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", value)
-    rows = df.filter(F.col(partition_col) == value).drop(partition_col)
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{target}/{partition_col}={folder}")
-
-
-def read_published(spark: SparkSession, target: str, schema: str, partition_col: str) -> DataFrame:
-    """Read back a target written by ``publish_partitions``; partition values stay text."""
-    full = f"{schema}, {partition_col} string"
-    return spark.read.schema(full).option("basePath", target).json(target)
-
-
-def write_tsv(df: DataFrame, path: str, columns: list[str], order: list[str] | None = None, single_file: bool = False) -> None:
-    """Write ``columns`` tab-separated, without header, quoting or escaping.
+def write_tsv(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
+    """Write ``columns`` tab-separated, without header, quoting or escaping, into a new location.
 
-    With ``single_file`` the rows are written to one file in ``order``; use it
-    only for outputs of bounded size, such as a tally.
+    The rows are in ``order`` from the first file to the last.
     """
-    lines = df
-    if single_file:
-        lines = lines.repartition(1)
-        if order:
-            lines = lines.sortWithinPartitions(*order)
-    elif order:
-        lines = lines.orderBy(*order)
     text = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
-    lines.select(text).write.mode("errorifexists").text(path)
+    df.orderBy(*order).select(text).write.mode("errorifexists").text(path)
 
 
 def append_log_records(df: DataFrame, path: str) -> None:

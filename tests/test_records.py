@@ -6,11 +6,13 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from escrutinio.functions.text import WHITESPACE
 from escrutinio.operators import records as rec
 from escrutinio.operators import tally
 from escrutinio.plans import votefiles
+from escrutinio.sinks.versions import publish_parts
 from escrutinio.sources.tables import read_table
 
 
@@ -225,7 +227,7 @@ def test_clean_and_tally_matches_sequential(spark, small, tmp_path):
     assert got == expected
     lines = [r.value for r in spark.read.text(f"{out}/conteo").collect()]
     assert [tuple(line.split("\t")[:2]) for line in lines] == sorted(expected)
-    consolidated = spark.read.json(f"{out}/votos_consolidados")
+    consolidated = votefiles.published_votes(spark, f"{out}/votos_consolidados")
     assert consolidated.count() == rec.repair_split_records(read_table(spark, small, "vote_lines")).count()
 
 
@@ -265,13 +267,41 @@ def test_numbers_and_literals_of_any_kind(spark):
     assert (stats.total, stats.kept, stats.dropped_parse, stats.dropped_missing) == (7, 5, 2, 0)
 
 
+VOTES = "worker string, file string, first_line_no bigint, record string"
+
+
 def test_one_worker_is_replaced_even_by_nothing(spark, tmp_path):
     target = str(tmp_path / "votes")
-    votes = spark.createDataFrame([("a", "a/f", 1, "{}"), ("b=c", "b/f", 1, "{}")], "worker string, file string, first_line_no bigint, record string")
-    votefiles.publish_partitions(votes, target, "worker")
-    votefiles.publish_worker(votes.filter("false"), target, "b=c")
-    left = votefiles.read_published(spark, target, votefiles.CONSOLIDATED_SCHEMA, "worker")
-    assert [r.worker for r in left.collect()] == ["a"]
-    votefiles.publish_worker(votes, target, "b=c")
-    left = votefiles.read_published(spark, target, votefiles.CONSOLIDATED_SCHEMA, "worker")
-    assert sorted(r.worker for r in left.collect()) == ["a", "b=c"]
+    votes = spark.createDataFrame([("a", "a/f", 1, "{}"), ("b=c", "b/f", 1, "{}")], VOTES)
+    publish_parts(votes, target, "worker")
+    publish_parts(votes.filter("false"), target, "worker", ["b=c"])
+    assert [r.worker for r in votefiles.published_votes(spark, target).collect()] == ["a"]
+    publish_parts(votes, target, "worker", ["b=c"])
+    assert sorted(r.worker for r in votefiles.published_votes(spark, target).collect()) == ["a", "b=c"]
+    publish_parts(votes.filter("worker = 'a'"), target, "worker")  # the whole set: the other worker has nothing left
+    assert [r.worker for r in votefiles.published_votes(spark, target).collect()] == ["a"]
+
+
+def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path):
+    target = str(tmp_path / "votes")
+    publish_parts(spark.createDataFrame([("a", "a/f", 1, "old")], VOTES), target, "worker")
+    breaks = spark.createDataFrame([("a", "a/f", 1, "new"), ("a", "a/f", 2, "x")], VOTES).repartition(2, "first_line_no")
+    breaks = breaks.withColumn("record", F.when(F.col("record") == "x", F.raise_error(F.lit("stopped"))).otherwise(F.col("record")))
+    with pytest.raises(Exception, match="stopped"):
+        publish_parts(breaks, target, "worker")
+    assert [r.record for r in votefiles.published_votes(spark, target).collect()] == ["old"]
+
+
+def test_a_second_run_takes_the_place_of_the_first(spark, tmp_path):
+    """Vote lines made up for the test."""
+    line = '{"nombre_departamento": "L", "nagrupacion_politica": "%s", "nvotos": 1}'
+    first = [("a/v.jsonl", 1, line % "P"), ("b/v.jsonl", 1, line % "Q")]
+    for folder, rows in (("one", first), ("two", [("a/v.jsonl", 1, line % "R")])):
+        spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(str(tmp_path / folder / "vote_lines.parquet"))
+    output = str(tmp_path / "out")
+    for folder in ("one", "two"):
+        votefiles.clean_and_tally(spark, str(tmp_path / folder), output)
+        votefiles.consolidate_votes(spark, str(tmp_path / folder), f"{output}/set")
+    assert [r.line for r in votefiles.published_tally(spark, output).collect()] == ["L\tR\t1"]
+    for target in (f"{output}/votos_consolidados", f"{output}/set"):
+        assert [r.worker for r in votefiles.published_votes(spark, target).collect()] == ["a"]
