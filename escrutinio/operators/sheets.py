@@ -365,13 +365,15 @@ def pending_requests(responses: DataFrame) -> DataFrame:
 def pending_details(chosen: DataFrame, attempts: DataFrame) -> DataFrame:
     """Listed sheets without a usable detail, per listing district, with what was tried.
 
-    ``chosen`` holds the usable responses and ``attempts`` all of them.  Columns
-    ``ubigeo_distrito, id_acta, request_key, intentos, ultimo_status``.
+    ``chosen`` holds the usable responses and ``attempts`` all of them.  Every
+    usable listing page counts, also one beyond the total that page 0 gives.
+    Columns ``ubigeo_distrito, id_acta, request_key, intentos, ultimo_status``.
     """
+    pages = chosen.filter(F.col("request_key").rlike(LISTING_KEY))
+    ids = F.transform(as_array(F.col("data"), "content"), lambda item: as_bigint(item, "id"))
     listed = (
-        read_listing_pages(chosen)
+        pages.select(listing_request_parts()[0].alias("ubigeo_distrito"), F.explode(ids).alias("id_acta"))
         .filter(F.col("id_acta").isNotNull())
-        .select("ubigeo_distrito", "id_acta")
         .distinct()
         .withColumn("request_key", F.format_string("raw/actas/detalle/%d.json", "id_acta"))
     )

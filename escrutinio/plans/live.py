@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.functions.jsontext import as_array, as_bigint, as_text
-from escrutinio.functions.text import normalize_code
+from escrutinio.functions.text import code_without_leading_zeros, normalize_code
 from escrutinio.session import configure, work_location
 from escrutinio.sinks import settle
 from escrutinio.sources.fetch import fetch_responses
@@ -92,18 +92,20 @@ def live_crawl(
     url = f"{base_url}{endpoint}?{scope}&idUbigeoProvincia=%s"
     districts = _codes(ask("distritos", _requests(provinces, endpoint, "raw/ubigeos/distritos/%s.json", url, "code")), endpoint)
 
+    # Listings are asked for with the district's code as a number.
+    unpadded = code_without_leading_zeros(F.col("code"))
     page_key = "raw/actas/listado/%1$s_pagina_%2$s.json"
-    page_url = f"{base_url}/actas?pagina=%2$s&tamanio={page_size}&idAmbitoGeografico=1&idUbigeo=%1$s"
+    page_url = f"{base_url}/actas?pagina=%2$s&tamanio={page_size}&idAmbitoGeografico=1&idUbigeo=%3$s"
     first_pages = ask(
         "distrito",
         _requests(districts, "/ubigeos/locales", "raw/locales/%s.json", f"{base_url}/ubigeos/locales?idUbigeo=%s", "code"),
-        _requests(districts, "/actas", page_key, page_url, "code", F.lit(0)),
+        _requests(districts, "/actas", page_key, page_url, "code", F.lit(0), unpadded),
     ).where("endpoint = '/actas'")
 
     last = as_bigint(F.col("data"), "totalPaginas") - 1
     further = first_pages.select(listing_request_parts()[0].alias("code"), last.alias("last")).where("last > 0")
     numbered = further.select("code", F.explode(F.sequence(F.lit(1).cast("bigint"), "last")).alias("page"))
-    pages = first_pages.unionByName(ask("paginas", _requests(numbered, "/actas", page_key, page_url, "code", "page")))
+    pages = first_pages.unionByName(ask("paginas", _requests(numbered, "/actas", page_key, page_url, "code", "page", unpadded)))
 
     sheets = pages.select(F.explode(as_array(F.col("data"), "content")).alias("sheet"))
     ids = sheets.select(as_bigint(F.col("sheet"), "id").cast("string").alias("id")).where("id IS NOT NULL")

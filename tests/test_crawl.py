@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from test_vote_tally import WHITESPACE, chosen, decode, text_of, url_param
 
+from escrutinio.operators import sheets
 from escrutinio.plans import crawl, votefiles
+from escrutinio.sources.responses import chosen_responses
 
 
 def all_responses(folder):
@@ -166,3 +168,20 @@ def test_participation_adds_up(spark, small):
     assert per.agg({"actas": "sum"}).first()[0] == joined.count()
     expected = joined.agg({"total_asistentes": "sum"}).first()[0]
     assert per.agg({"asistentes": "sum"}).first()[0] == expected
+
+
+def test_pending_details_of_districts_without_a_first_page(spark):
+    """Responses made up for the test: a district without page 0, and one whose page 0 names fewer pages."""
+    page = lambda key, data: (f"raw/actas/listado/{key}.json", 200, json.dumps({"data": data}))
+    rows = [
+        page("010101_pagina_1", {"content": [{"id": 1}, {"id": 1}, {"id": None}]}),
+        page("010102_pagina_0", {"content": [{"id": 2}], "totalPaginas": 1}),
+        page("010102_pagina_4", {"content": [{"id": 1}, {"id": 3}]}),
+        ("raw/actas/detalle/2.json", 200, '{"data": {"id": 2}}'),
+        ("raw/actas/detalle/3.json", 503, "<html>"),
+    ]
+    frame = spark.createDataFrame(rows, "request_key string, status int, body string").selectExpr(
+        "monotonically_increasing_id() response_id", "'/actas' endpoint", "'u' url", "*", "current_timestamp() fetched_at"
+    )
+    found = sheets.pending_details(chosen_responses(frame), frame).select("ubigeo_distrito", "id_acta", "intentos", "ultimo_status")
+    assert sorted(map(tuple, found.collect())) == [("010101", 1, 0, None), ("010102", 1, 0, None), ("010102", 3, 1, 503)]

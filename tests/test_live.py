@@ -2,11 +2,15 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from escrutinio.plans.live import live_crawl
 from escrutinio.session import work_location
 from escrutinio.sources.fetch import fetch_responses
+from escrutinio.sources.responses import chosen_responses
+from escrutinio.sources.tables import read_responses
 
-FAILS = {"/actas?pagina=1&tamanio=100&idAmbitoGeografico=1&idUbigeo=010102", "/actas/8"}
+FAILS = {"/actas?pagina=1&tamanio=100&idAmbitoGeografico=1&idUbigeo=10102", "/actas/8"}
 SENT = {
     "raw/fecha/listarFecha.json",
     "raw/ubigeos/departamentos/departamentos.json",
@@ -38,10 +42,10 @@ def transport_for(fails):
         "/ubigeos/distritos" + scope + "&idUbigeoProvincia=010100": place("010101", "010102"),
         "/ubigeos/locales?idUbigeo=010101": [],
         "/ubigeos/locales?idUbigeo=010102": [],
-        listing % (0, "010101"): page(None, 7, None),
-        listing % (0, "010102"): page(3, 7, 8),
-        listing % (1, "010102"): page(3, 8),
-        listing % (2, "010102"): page(3, 8, 9),
+        listing % (0, "10101"): page(None, 7, None),
+        listing % (0, "10102"): page(3, 7, 8),
+        listing % (1, "10102"): page(3, 8),
+        listing % (2, "10102"): page(3, 8, 9),
         "/actas/7": {"id": 7},
         "/actas/8": {"id": 8},
         "/actas/9": {"id": 9},
@@ -70,3 +74,22 @@ def test_follows_every_answer_and_goes_on_after_a_stop(spark):
     assert landed.count() == len(SENT)
     again = crawl(spark, set(), earlier=landed)
     assert again == {key: "provincias" not in key for key in FAILED}
+
+
+def test_asks_the_same_addresses_as_landed_responses_came_from(spark, small):
+    landed = read_responses(spark, small)
+    answers = chosen_responses(landed).select("request_key", F.concat(F.lit('{"data":'), F.to_json("data"), F.lit("}")).alias("body"))
+    answers = answers.persist()
+    asked = []
+
+    def fetch(requests):
+        asked.append(requests.select("request_key", "url"))
+        rows = requests.join(answers, "request_key", "left")
+        columns = {"response_id": F.lit(1).cast("bigint"), "status": F.lit(200), "fetched_at": F.current_timestamp()}
+        return rows.withColumns(columns)
+
+    live_crawl(spark, "https://resultados.example.invalid/presentacion-backend", fetch)
+    sent = {row.request_key: row.url for requests in asked for row in requests.collect()}
+    came = {row.request_key: row.url for row in landed.select("request_key", "url").distinct().collect()}
+    both = sent.keys() & came.keys()
+    assert len(both) > 200 and {key: sent[key] for key in both} == {key: came[key] for key in both}

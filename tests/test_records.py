@@ -305,3 +305,14 @@ def test_a_second_run_takes_the_place_of_the_first(spark, tmp_path):
     assert [r.line for r in votefiles.published_tally(spark, output).collect()] == ["L\tR\t1"]
     for target in (f"{output}/votos_consolidados", f"{output}/set"):
         assert [r.worker for r in votefiles.published_votes(spark, target).collect()] == ["a"]
+
+
+def test_deeply_nested_values_are_kept_and_endless_ones_rejected(spark):
+    """Lines made up for the test."""
+    deep = "[" * 1500 + "]" * 1500
+    texts = [deep, '{"a": %s}' % deep, "[" * 200_000, '{"a": 1}', "[" * 1500, "[1]," * 2000]
+    lines = spark.createDataFrame([("w/f.jsonl", at, t) for at, t in enumerate(texts)], "file string, line_no bigint, line string")
+    kept, rejects = rec.drop_corrupt_lines(lines)
+    assert {r.line_no: r.record for r in kept.collect()} == {0: deep, 1: '{"a":%s}' % deep, 3: '{"a":1}'}
+    assert sorted(r.line_no for r in rejects.collect()) == [2, 4, 5]
+    assert sorted(r.first_line_no for r in rec.repair_split_records(lines).collect()) == [0, 1, 3]
