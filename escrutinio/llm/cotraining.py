@@ -2,8 +2,8 @@
 
 One logistic classifier sees the text as hashed words and word pairs, the other
 only metadata: source, language and the shape of the text.  Over several rounds
-each labels the unlabelled documents it is surest about, and the other learns
-from them.  Both are then calibrated on labelled documents kept aside, and
+each labels the documents it is surest about among all unlabelled ones, and the
+other learns from a sample of them that holds every source alike.  Both are then calibrated on labelled documents kept aside, and
 their log-odds are averaged into the score of every document.
 """
 
@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from escrutinio.llm.rows import map_rows
 from escrutinio.llm.sampling import bounded_sample
+from escrutinio.sinks import settle
 
 TEXT_BITS = 16
 METADATA_BITS = 10
-ROUNDS = 4
-# Share of the unlabelled pool that a classifier labels per round.
+ROUNDS = 2
+# Share of the unlabelled documents that a classifier labels per round.
 EXCHANGED = 0.1
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -110,30 +111,88 @@ def calibrate(model: Classifier, rows: list[Features], labels: list[int], steps:
     model.scale, model.shift = max(scale, 1e-3), shift
 
 
-def co_train(
-    labelled: list[tuple[Features, Features, int]], pool: list[tuple[Features, Features]]
-) -> tuple[Classifier, Classifier]:
+def collect_views(rows: DataFrame, size: int) -> list[tuple[int, int, tuple[Features, Features]]]:
+    """(view, label, both feature views) of at most ``size`` rows, whose features are made in the tasks."""
+
+    def start():
+        def features(view, label, text, source, language):
+            both = text_view(text), metadata_view(source, language, text)
+            return view, label, *(part.astype(kind).tobytes() for one in both for part, kind in zip(one, ("<i4", "<f4")))
+
+        return features
+
+    arrays = dict.fromkeys(["words", "shares", "facts", "weights"], "binary")
+    found = map_rows(rows.select("view", "label", "text", "source", "lang"), {"view": "int", "label": "int", **arrays}, start)
+    return [
+        (view, label, ((np.frombuffer(a, "<i4"), np.frombuffer(b, "<f4")), (np.frombuffer(c, "<i4"), np.frombuffer(d, "<f4"))))
+        for view, label, a, b, c, d in sorted(map(tuple, found.limit(size).collect()))
+    ]
+
+
+def surest_documents(scored: DataFrame, ones: float, size: int) -> DataFrame:
+    """``doc_id, view, label``: what each classifier labels, at most ``size`` documents each.
+
+    The limits follow from the log-odds of all documents; ``ones`` is the share
+    of good ones among the labelled.  Of the documents beyond a limit, every
+    source gives one before any gives a second.
+    """
+    views = ("by_text", "by_metadata")
+    shares = F.array(F.lit((1 - ones) * EXCHANGED), F.lit(1 - ones * EXCHANGED))
+    limits = scored.agg(*(F.percentile_approx(view, shares, 10_000) for view in views)).first()
+    taught = None
+    for number, view in enumerate(views):
+        low, high = limits[number] or (0.0, 0.0)
+        odds = F.col(view)
+        bad, good = (odds <= low) & (odds < high) & F.lit(ones < 1), (odds >= high) & (odds > low) & F.lit(ones > 0)
+        sure = scored.withColumn("label", F.when(bad, 0).when(good, 1)).where("label IS NOT NULL")
+        order = F.xxhash64("doc_id")
+        turn = F.row_number().over(Window.partitionBy("label", "source").orderBy(order, "doc_id"))
+        some = sure.withColumn("turn", turn).where(F.col("turn") <= size).orderBy("turn", order, "doc_id").limit(size)
+        part = some.select("doc_id", F.lit(number).alias("view"), "label")
+        taught = part if taught is None else taught.unionByName(part)
+    return taught
+
+
+def co_train(docs: DataFrame, known: DataFrame, labelled_size: int, taught_size: int) -> tuple[Classifier, Classifier] | None:
     """Text and metadata classifiers that taught each other with confident pseudo-labels."""
-    aside, known = labelled[::4], [row for at, row in enumerate(labelled) if at % 4] or labelled
-    views = ([row[:2][view] for row in known] for view in (0, 1))
-    rows, labels = list(map(list, views)), [[row[2] for row in known] for _ in (0, 1)]
-    bits, free = (TEXT_BITS, METADATA_BITS), set(range(len(pool)))
-    ones = sum(labels[0]) / max(1, len(labels[0]))
+    chosen = bounded_sample(known, "doc_id", labelled_size)
+    labelled = collect_views(docs.join(F.broadcast(chosen), "doc_id").withColumn("view", F.lit(0)), labelled_size)
+    if not labelled:
+        return None
+    random = np.random.default_rng(5)
+    labelled = [labelled[i] for i in random.permutation(len(labelled))]
+    aside, learned = labelled[::4], [row for at, row in enumerate(labelled) if at % 4] or labelled
+    rows = [[views[view] for _, _, views in learned] for view in (0, 1)]
+    labels = [label for _, label, _ in learned]
+    bits = (TEXT_BITS, METADATA_BITS)
+    models = [fit(rows[view], labels, bits[view]) for view in (0, 1)]
+    others = docs.where("doc_id IS NOT NULL").join(known.select("doc_id"), "doc_id", "left_anti")
     for _ in range(ROUNDS):
-        models = [fit(rows[view], labels[view], bits[view]) for view in (0, 1)]
-        for view, model in enumerate(models):
-            ranked = sorted(free, key=lambda i: (model.odds(pool[i][view]), i))
-            count = int(EXCHANGED * len(pool))
-            low = ranked[: round((1 - ones) * count)]
-            high = ranked[len(ranked) - round(ones * count) :] if ones * count >= 0.5 else []
-            for label, chosen in ((0, low), (1, high)):
-                for i in set(chosen) & free:
-                    rows[1 - view].append(pool[i][1 - view])
-                    labels[1 - view].append(label)
-                    free.discard(i)
-    models = [fit(rows[view], labels[view], bits[view]) for view in (0, 1)]
+        shared = docs.sparkSession.sparkContext.broadcast(models)
+
+        def start(shared=shared):
+            def rate(doc_id, text, source, language):
+                by_text, by_metadata = shared.value
+                odds = by_text.odds(text_view(text)), by_metadata.odds(metadata_view(source, language, text))
+                return doc_id, source, *odds
+
+            return rate
+
+        columns = {"doc_id": "bigint", "source": "string", "by_text": "double", "by_metadata": "double"}
+        scored = settle(map_rows(others.select("doc_id", "text", "source", "lang"), columns, start), "odds")
+        taught = settle(surest_documents(scored, sum(labels) / len(labels), taught_size), "taught")
+        new = collect_views(docs.join(F.broadcast(taught), "doc_id"), 2 * taught_size)
+        # What one view is sure of, the other learns.
+        models = [
+            fit(
+                rows[view] + [views[view] for by, _, views in new if by != view],
+                labels + [label for by, label, _ in new if by != view],
+                bits[view],
+            )
+            for view in (0, 1)
+        ]
     for view, model in enumerate(models):
-        calibrate(model, [row[view] for row in aside], [row[2] for row in aside])
+        calibrate(model, [views[view] for _, _, views in aside], [label for _, label, _ in aside])
     return models[0], models[1]
 
 
@@ -146,14 +205,15 @@ def score_documents(
     language_column: str = "lang",
     label_column: str = "quality",
     labelled_size: int = 4000,
-    pool_size: int = 4000,
+    taught_size: int = 2000,
     least_score: float = 0.5,
 ) -> DataFrame:
     """One row per document: the chance of good quality by text, by metadata and together.
 
     ``labels`` holds 1 for good and 0 for bad documents.  At most
-    ``labelled_size`` labelled and ``pool_size`` further documents train the
-    classifiers; all documents are scored on their whole text.  Null texts score
+    ``labelled_size`` of them train the classifiers, and in each round at most
+    ``taught_size`` more that a classifier labelled with confidence, chosen from
+    all others.  All documents are scored on their whole text.  Null texts score
     as empty ones, and null sources and languages are categories of their own.
     Of repeated labels the least counts.  Without labels every score is 0.5.
     """
@@ -169,13 +229,7 @@ def score_documents(
         .groupBy(F.col(id_column).alias("doc_id"))
         .agg(F.min(label_column).cast("int").alias("label"))
     )
-    chosen = F.broadcast(bounded_sample(known, "doc_id", labelled_size))
-    views = lambda row: (text_view(bytes(row.text)), metadata_view(row.source, row.lang, bytes(row.text)))
-    order = lambda row: (row.doc_id, bytes(row.text))
-    labelled = [(*views(row), row.label) for row in sorted(docs.join(chosen, "doc_id").collect(), key=order)]
-    others = docs.where("doc_id IS NOT NULL").join(chosen, "doc_id", "left_anti")
-    pool = [views(row) for row in sorted(bounded_sample(others, "doc_id", pool_size).collect(), key=order)]
-    models = spark.sparkContext.broadcast(co_train(labelled, pool) if labelled else None)
+    models = spark.sparkContext.broadcast(co_train(docs, known, labelled_size, taught_size))
 
     def start():
         fitted = models.value

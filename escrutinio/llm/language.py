@@ -10,7 +10,6 @@ training did not see.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ DIMENSIONS = 16
 GRAMS = (2, 3, 4)
 BLOCK = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters in lower case; everything else that is ASCII parts words.
 _LETTER_BYTES = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256))
 
@@ -154,7 +152,7 @@ def identify_languages(
         fitted = model.value
 
         def identify(doc_id, is_held_out, text):
-            if fitted is None or not text or not _LETTER.search(text):
+            if fitted is None or not text or not any(map(str.isalpha, text)):
                 return doc_id, is_held_out, "und", 0.0, False
             language, score = fitted.predict(text.encode())
             return doc_id, is_held_out, language, score, score >= fitted.threshold

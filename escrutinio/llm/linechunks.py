@@ -98,7 +98,8 @@ def drop_repeated_chunks(
     smallest id that holds it, where its first occurrence stays, so a copy of
     every removed line stays.  Null and empty texts stay as they are.  Rows with
     an equal id must hold equal texts; rows with a null id are told apart by
-    their text.  Columns named in ``carry`` are passed on.
+    their text.  Columns named in ``carry`` follow as ``carried_0``,
+    ``carried_1`` and so on.
     """
     others = [F.col(name).alias(f"carried_{at}") for at, name in enumerate(carry)]
     docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *others)
@@ -144,7 +145,7 @@ def drop_repeated_chunks(
         "n_removed_lines": "bigint",
         "n_removed_chunks": "bigint",
         text_column: "string",
-        **{name: kinds[name] for name in carry},
+        **{f"carried_{at}": kinds[name] for at, name in enumerate(carry)},
     }
     carried = [f"carried_{at}" for at in range(len(carry))]
     return map_rows(joined.select("id", "text", "foreign", *carried), columns, start)

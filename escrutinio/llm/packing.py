@@ -30,7 +30,8 @@ CAPACITY = 2048
 END_ID = 1
 CACHED_WORDS = 600_000
 # An ASCII mark after a letter, where the tokenizer always cuts; marks are rarer, so they are looked for first.
-_MARK_AFTER_LETTER = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W\d_].)")
+# In lower case, İ ends with a combining dot, which the tokenizer joins with the mark.
+_MARK_AFTER_LETTER = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W\d_İ].)")
 
 
 @lru_cache(maxsize=4)

@@ -27,6 +27,8 @@ from escrutinio.llm.sampling import bounded_sample
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 24
 INPUT = PATH_SIZE + WORD_SIZE + 5
 BATCH = 64
+# Share of the training pages whose article has no telling name.
+UNNAMED = 0.4
 
 # Elements that don't end a block of text.
 INLINE = frozenset(
@@ -45,7 +47,9 @@ OTHER_NAMES = (
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    # These may be empty elements, closed in their own tag.
+    r"|<(?P<part>template|svg|select|button)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:(?<=/)>|>.*?(?:</(?P=part)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -244,14 +248,20 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def other_layout(blocks: list[Block], random: np.random.Generator) -> tuple[list[Block], list[int | None]]:
-    """The same page with parts renamed, some moved into the article, and readers' comments added."""
+    """The same page with parts renamed, some moved into the article, and readers' comments added.
+
+    Some pages lose the names of their article, and other parts lose theirs now
+    and then, so that text, links and neighbours must decide.
+    """
     labels = [named_part(block.path) for block in blocks]
+    unnamed_article = random.random() < UNNAMED
     swap: dict[str, str] = {}
 
     def rename(name: str) -> str:
         names = ARTICLE_NAMES if name in ARTICLE_NAMES else OTHER_NAMES if name in OTHER_NAMES else None
         if names and name not in swap:
-            swap[name] = str(random.choice(names)) if random.random() < 0.8 else name
+            hidden = unnamed_article if names is ARTICLE_NAMES else random.random() < UNNAMED / 4
+            swap[name] = "div" if hidden else str(random.choice(names)) if random.random() < 0.8 else name
         return swap.get(name, name)
 
     renamed = [Block(tuple(map(rename, block.path)), block.text, block.linked) for block in blocks]

@@ -102,7 +102,8 @@ def quality_rules(
 
     Words are runs of anything but ASCII white space.  A null text counts as
     one without words; it and an empty text fail the base rule.  Other columns
-    of ``documents`` are ignored.  Nothing is shuffled.
+    of ``documents`` are ignored, but those named in ``carry`` follow as
+    ``carried_0``, ``carried_1`` and so on.  Nothing is shuffled.
     """
 
     def start():
@@ -126,4 +127,4 @@ def quality_rules(
 
     rows = documents.select(F.col(id_column), F.col(text_column).cast("binary"), *map(F.col, carry))
     kinds = dict(documents.dtypes)
-    return map_rows(rows, {id_column: "bigint", **COLUMNS, **{name: kinds[name] for name in carry}}, start)
+    return map_rows(rows, {id_column: "bigint", **COLUMNS, **{f"carried_{at}": kinds[name] for at, name in enumerate(carry)}}, start)

@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from escrutinio.session import configure
 
@@ -29,6 +31,11 @@ ARROW_TYPES = {
 OUTPUT_ROWS = 1024
 
 
+def arrow_type(kind: str) -> pa.DataType:
+    """The Arrow type of a column whose Spark type is written as ``kind``."""
+    return ARROW_TYPES.get(kind) or to_arrow_type(StructType.fromDDL(f"x {kind}")[0].dataType)
+
+
 def map_partitions(
     frame: DataFrame, columns: dict[str, str], start: Callable[[], Callable[[Iterator[tuple]], Iterable[tuple]]]
 ) -> DataFrame:
@@ -37,7 +44,7 @@ def map_partitions(
     ``columns`` names the output columns and their Spark types.  ``start`` runs
     in the worker, so models and caches are built there once per task.
     """
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
+    schema = pa.schema([(name, arrow_type(kind)) for name, kind in columns.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in _tuples(batch))

@@ -183,6 +183,15 @@ def test_packing_round_trip(spark, texts):
     assert len(sequences) <= sum(row.length for row in rows) // packing.CAPACITY + 2
 
 
+def test_word_cache_equals_the_tokenizer_on_random_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encode, chance = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(1)
+    for _ in range(5000):
+        text = "".join(chance.choices("abzAZ İıIiçÇ.,;:'-!?()019½²ñßΣς\u0307漢 \n\t“…_", k=chance.randint(1, 14)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == np.array(ids, "<u4").tobytes(), text
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     tokenizer = Tokenizer(models.Unigram(tokencount.read_vocabulary(path), 0, True))
@@ -225,12 +234,12 @@ def test_languages_are_told_apart(spark):
     for at in range(240):
         lang = sorted(words)[at % 3]
         rows.append((at, " ".join(random.Random(at).choices(words[lang].split(), k=40)), lang))
-    rows += [(900, None, "aa"), (901, "123 !?", "bb"), (902, "", None)]
+    rows += [(900, None, "aa"), (901, "123 !?", "bb"), (902, "", None), (903, "½ ² Ⅷ", "aa")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     found = by_id(language.identify_languages(docs))
     held = [row for row in rows if found[row[0]].held_out and row[0] < 900]
     assert held and all(found[doc_id].lang_pred == lang for doc_id, _, lang in held)
-    assert all((found[n].lang_pred, found[n].score) == ("und", 0.0) for n in (900, 901, 902))
+    assert all((found[n].lang_pred, found[n].score) == ("und", 0.0) for n in (900, 901, 902, 903))
     assert all(found[n].held_out == (zlib.crc32(str(n).encode()) % 3 == 1) for n in found)
     assert by_id(language.identify_languages(docs.limit(0))) == {}
 
@@ -247,6 +256,42 @@ def test_cotraining_on_held_documents(spark):
     assert len(found) == 301 and all(found[at].kept == (at % 3 > 0) for at in range(150, 300))
 
 
+def test_a_rare_source_gets_pseudo_labels(spark):
+    rows = [(at, "rare" if at % 1000 == 7 else "common", at / 10_000, at / 10_000) for at in range(10_000)]
+    scored = spark.createDataFrame(rows, "doc_id bigint, source string, by_text double, by_metadata double")
+    taught = cotraining.surest_documents(scored, 0.5, 20).collect()
+    assert len(taught) == 40 and {row.label for row in taught} == {0, 1}
+    assert {row.doc_id for row in taught if row.doc_id % 1000 == 7} == {7}
+    assert all((row.doc_id < 600) == (row.label == 0) for row in taught)
+
+
+def test_elements_are_known_by_their_whole_name():
+    page = "<p>a</p><svg-icon>b</svg-icon><svg viewBox='0 > 1'/><p>c</p><button type=x>no</button><select/><p>d</p><svg><text>no</text></svg>"
+    assert [block.text for block in pages.read_blocks(page)] == ["a", "b", "c", "d"]
+
+
+def test_an_article_is_found_without_telling_names():
+    """The labeller learns from pages with named parts and then reads others whose parts have none."""
+    chance = random.Random(8)
+
+    def page(article):
+        body = [prose(chance.random(), chance.randint(8, 60)).strip().replace("\n", " ") + "." for _ in range(chance.randint(2, 7))]
+        text = "".join(f"<p>{part}</p>" for part in body)
+        return f"<nav><a href=x>Home</a> <a href=y>News</a></nav><{article}>{text}</{article}><footer>All rights reserved</footer>", body
+
+    model = pages.train_labeller([page("article")[0] for _ in range(200)])
+    found = wanted = 0
+    for _ in range(60):
+        markup, body = page("div")
+        blocks = pages.read_blocks(markup)
+        odds = model.odds(*pages._padded([pages.block_vectors(blocks)]))[:, 0]
+        chosen = {" ".join(block.text.split()) for block, value in zip(blocks, odds) if value > 0}
+        found += sum(" ".join(part.split()) in chosen for part in body)
+        wanted += len(body)
+        assert not chosen & {"Home News", "All rights reserved"}
+    assert found >= 0.9 * wanted
+
+
 def test_all_names_of_an_element_are_read():
     names = [f"utility-{n}" for n in range(20)]
     (block,) = pages.read_blocks(f'<article><div class="{" ".join(names)} comments"><p>Nice.</p></div></article>')
