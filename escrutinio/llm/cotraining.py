@@ -166,7 +166,7 @@ def co_train(docs: DataFrame, known: DataFrame, labelled_size: int, taught_size:
     labels = [label for _, label, _ in learned]
     bits = (TEXT_BITS, METADATA_BITS)
     models = [fit(rows[view], labels, bits[view]) for view in (0, 1)]
-    others = docs.where("doc_id IS NOT NULL").join(known.select("doc_id"), "doc_id", "left_anti")
+    named = docs.where("doc_id IS NOT NULL")
     for _ in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -179,8 +179,10 @@ def co_train(docs: DataFrame, known: DataFrame, labelled_size: int, taught_size:
             return rate
 
         columns = {"doc_id": "bigint", "source": "string", "by_text": "double", "by_metadata": "double"}
-        scored = settle(map_rows(others.select("doc_id", "text", "source", "lang"), columns, start), "odds")
-        taught = settle(surest_documents(scored, sum(labels) / len(labels), taught_size), "taught")
+        scored = settle(map_rows(named.select("doc_id", "text", "source", "lang"), columns, start), "odds")
+        # Labelled documents are left out only now, so that no text moves.
+        others = scored.join(known.select("doc_id"), "doc_id", "left_anti")
+        taught = settle(surest_documents(others, sum(labels) / len(labels), taught_size), "taught")
         new = collect_views(docs.join(F.broadcast(taught), "doc_id"), 2 * taught_size)
         # What one view is sure of, the other learns.
         models = [
