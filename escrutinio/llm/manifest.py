@@ -180,7 +180,8 @@ def prove_rows(rows: DataFrame, height: int = HEIGHT) -> DataFrame:
     id, null first, and rows of one id by digest, so repeated rows are leaves of
     their own.  An empty table gives no rows.
     """
-    rows = rows.select("tree_name", "doc_id", "leaf", "claimed")
+    # Written first, since sorting reads its input twice and the digests cover whole texts.
+    rows = settle(rows.select("tree_name", "doc_id", "leaf", "claimed"), "digests")
     placed = number_rows(rows, ["tree_name", "doc_id", "leaf", "claimed"], "place")
     trees = settle(placed.groupBy("tree_name").agg(F.min("place").alias("tree"), F.count("*").alias("width")), "trees")
     number, widest = trees.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(0))).first()
