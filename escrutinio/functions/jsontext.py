@@ -147,12 +147,6 @@ def variant_kind(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("absent")).otherwise(F.coalesce(F.element_at(kinds, head), F.lit("number")))
 
 
-def member(value: Column, name: str, target: str = "variant") -> Column:
-    """Member ``name`` of a variant object read as ``target`` (SQL NULL when absent
-    or when the value cannot be read as that type)."""
-    return F.try_variant_get(value, "$." + name, target)
-
-
 def as_text(value: Column, name: str) -> Column:
     """Member as text: strings as they are, numbers and booleans as their JSON text."""
     return F.try_variant_get(value, "$." + name, "string")

@@ -107,10 +107,3 @@ def fetch_responses(
     return numbered.select(
         "response_id", "endpoint", "request_key", "url", "status", "content_type", "headers", "body", "error", "fetched_at"
     )
-
-
-def failed_requests(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Requests of ``responses`` that have no chosen (usable) response: the
-    ones a new run fetches again."""
-    asked = responses.select("endpoint", "request_key", "url").dropDuplicates(["request_key"])
-    return asked.join(chosen.select("request_key"), "request_key", "left_anti")
