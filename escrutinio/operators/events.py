@@ -128,13 +128,24 @@ def decode_shop_events(records: DataFrame) -> DataFrame:
     return out.select(*keep, "reason", *members)
 
 
+def decoding_outcomes(log: DataFrame) -> DataFrame:
+    """Every record of the shop-event topic, decoded; ``value`` is kept only beside a ``reason``."""
+    decoded = decode_shop_events(log_records(log, SHOP_TOPIC).withColumnRenamed("timestamp", "arrival"))
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return decoded.select("partition", "offset", value.alias("value"), "reason", *EVENT_MEMBERS)
+
+
 def decode_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(events, rejects) of the shop-event topic.
+    """(events, rejects) of the shop-event topic."""
+    return split_outcomes(decoding_outcomes(log))
+
+
+def split_outcomes(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, rejects) from ``decoding_outcomes``.
 
     events: ``partition, offset, user, event, product, category, city, price,
     timestamp``; rejects: ``partition, offset, value, reason``.
     """
-    decoded = decode_shop_events(log_records(log, SHOP_TOPIC).withColumnRenamed("timestamp", "arrival"))
     events = decoded.filter(F.col("reason").isNull()).select("partition", "offset", *EVENT_MEMBERS)
     rejects = decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     return events, rejects

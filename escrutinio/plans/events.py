@@ -27,7 +27,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Decoded shop events; undecodable records go to ``rejects_path`` (by default a new location in the shared folder)."""
-    events, rejects = ev.decode_events(_log(spark, folder))
+    events, rejects = ev.split_outcomes(settle(ev.decoding_outcomes(_log(spark, folder)), "eventos"))
     rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "eventos_rechazados"))
     return events
 
@@ -42,7 +42,7 @@ def purchase_intent_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Events with hour, day, month and weekend; bad timestamps go to ``rejects_path`` (by default in the shared folder)."""
-    enriched, rejects = ev.enrich_events(_events(spark, folder))
+    enriched, rejects = ev.enrich_events(settle(_events(spark, folder).select("partition", "offset", "event", "timestamp"), "eventos"))
     rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "fechas_rechazadas"))
     return enriched
 

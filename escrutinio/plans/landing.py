@@ -11,24 +11,19 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.operators import geography as geo
 from escrutinio.operators import payloads, sheets
 from escrutinio.sinks import settle
-from escrutinio.sources.responses import chosen_decoded, chosen_responses
+from escrutinio.sources.responses import chosen_decoded
 
 RAW_COLUMNS = "response_id bigint, request_key string, url string, status int, fetched_at timestamp, payload string"
 # Buckets of the raw table.  Every run that shares a table must use the same number.
 RAW_BUCKETS = 64
 
 
-def decoded_ok(responses: DataFrame) -> DataFrame:
-    decoded = payloads.decode_bodies(responses).filter(F.col("outcome") == "ok")
-    return decoded.select("response_id", "request_key", "url", "status", "fetched_at", "payload", "endpoint")
-
-
 def raw_table(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> str:
     """Make the raw table at ``target`` known to the session, new or landed before, and return its name.
 
@@ -56,9 +51,14 @@ def read_raw(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> Da
 
 def land_raw(spark: SparkSession, responses: DataFrame, target: str, buckets: int = RAW_BUCKETS) -> None:
     """Append the decoded responses that are not yet in the raw table at ``target``."""
+    land_decoded(spark, payloads.decode_bodies(responses), target, buckets)
+
+
+def land_decoded(spark: SparkSession, decoded: DataFrame, target: str, buckets: int = RAW_BUCKETS) -> None:
+    """``land_raw`` of responses that are decoded already."""
     name = raw_table(spark, target, buckets)
     # Dealt out as the table is bucketed: each task writes one bucket, and the landed rows need not move.
-    new = decoded_ok(responses).repartition(buckets, "request_key")
+    new = decoded.filter(F.col("outcome") == "ok").repartition(buckets, "request_key")
     landed = spark.table(name).select("request_key", "response_id")
     new.join(landed, ["request_key", "response_id"], "left_anti").select(*spark.table(name).columns).write.insertInto(name)
 
@@ -71,17 +71,28 @@ def chosen_landed(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS)
     return chosen_decoded(spark.table(raw_table(spark, target, buckets)).withColumn("outcome", F.lit("ok")))
 
 
+# Characters of a failed response's body that are kept for a look at what went wrong.
+BODY_HEAD = 8000
+
+
+def _failed() -> Column:
+    return ~F.coalesce(F.col("status") == 200, F.lit(False)) | (F.col("outcome") != "ok")
+
+
 def quarantine(responses: DataFrame) -> DataFrame:
     """Responses with a status other than 200 or a body that does not decode."""
-    decoded = payloads.decode_bodies(responses)
-    failed = ~F.coalesce(F.col("status") == 200, F.lit(False)) | (F.col("outcome") != "ok")
-    return decoded.filter(failed).select(
+    return quarantine_decoded(payloads.decode_bodies(responses))
+
+
+def quarantine_decoded(decoded: DataFrame) -> DataFrame:
+    """``quarantine`` of responses that are decoded already."""
+    return decoded.filter(_failed()).select(
         "response_id",
         "url",
         "status",
         "content_type",
         "headers",
-        F.substring(F.col("body"), 1, 8000).alias("body_head"),
+        F.substring(F.col("body"), 1, BODY_HEAD).alias("body_head"),
         "error",
         "outcome",
     )
@@ -117,26 +128,39 @@ def election_tables(chosen: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _written(table: DataFrame, path: str) -> int:
+    """Replace what is at ``path`` with the table as JSON lines; the rows are counted as they are written."""
+    written = Observation()
+    counted = table.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return written.get["rows"]
+
+
+def _listed_sheets(chosen: DataFrame) -> tuple[int, int]:
+    """Listed sheets, and those with an id but no summary."""
+    summaries = sheets.sheet_summary(sheets.sheet_documents(chosen)).select(F.col("id_acta").alias("summary")).distinct()
+    listed = sheets.read_listing_pages(chosen).select("id_acta")
+    return listed.join(summaries, F.col("id_acta") == F.col("summary"), "left").agg(
+        F.count(F.lit(1)), F.count_if(F.col("id_acta").isNotNull() & F.col("summary").isNull())
+    ).first()
+
+
 def election_crawl(spark: SparkSession, responses: DataFrame, output: str) -> DataFrame:
     """Write the eight tables as JSON lines (null fields kept, replaced on a
     re-run), land raw responses, quarantine failures, write the manifest, and
-    return the run counters as one row."""
-    chosen = settle(chosen_responses(responses), "respuestas")
-    tables = election_tables(chosen)
-    counts = {}
-    for name, table in tables.items():
-        path = f"{output}/tablas/{name}"
-        table.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        counts[name] = spark.read.text(path).count()
+    return the run counters as one row.
+
+    Each body is decoded once; the tables, the raw table and the quarantine all
+    come from that.
+    """
+    body = F.when(_failed(), F.substring("body", 1, BODY_HEAD))
+    decoded = settle(payloads.decode_bodies(responses).withColumn("body", body), "descifradas")
+    chosen = settle(chosen_decoded(decoded), "respuestas")
+    counts = {name: _written(table, f"{output}/tablas/{name}") for name, table in election_tables(chosen).items()}
     counts["departamentos"] = geo.read_departments(chosen).count()
-    listed = sheets.read_listing_pages(chosen).filter(F.col("id_acta").isNotNull()).select("id_acta")
-    summary_ids = spark.read.schema("id_acta bigint").json(f"{output}/tablas/actas_detalle")
-    counts["actas_listado"] = sheets.read_listing_pages(chosen).count()
-    counts["errores_detalle"] = listed.join(summary_ids, "id_acta", "left_anti").count()
-    land_raw(spark, responses, f"{output}/crudo")
-    quarantine(responses).write.mode("overwrite").parquet(f"{output}/cuarentena")
+    counts["actas_listado"], counts["errores_detalle"] = _listed_sheets(chosen)
+    land_decoded(spark, decoded, f"{output}/crudo")
+    quarantine_decoded(decoded).write.mode("overwrite").parquet(f"{output}/cuarentena")
     manifest = spark.createDataFrame([tuple(int(counts[c]) for c in COUNTERS)], ", ".join(f"{c} bigint" for c in COUNTERS))
     manifest.withColumn("generado_en", F.current_timestamp()).write.mode("overwrite").json(f"{output}/manifiesto")
     return manifest
-
-

@@ -43,7 +43,7 @@ def drop_corrupt_lines(spark: SparkSession, folder: str, rejects_path: str | Non
     """Lines that are one JSON value, written compactly; the other non-blank
     lines are written with their reason to ``rejects_path`` (a new location in
     the shared folder by default)."""
-    kept, rejects = rec.drop_corrupt_lines(_lines(spark, folder))
+    kept, rejects = rec.split_values(settle(rec.line_values(_lines(spark, folder)), "lineas"))
     rejects.write.mode("errorifexists").parquet(rejects_path or work_location(spark, "lineas_rechazadas"))
     return kept
 
