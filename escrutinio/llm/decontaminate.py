@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.llm.rows import map_rows
+from escrutinio.llm.stages import add_findings
 
 SPAN = 10
 GRAM = 5
@@ -138,9 +139,8 @@ def benchmark_overlap(
 
         return extend
 
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").drop("found_in")
     return map_rows(
-        joined.select("doc_id", "text", "ids", "texts"),
+        add_findings(docs, "doc_id", found, "found_in").select("doc_id", "text", "ids", "texts"),
         {
             id_column: "bigint",
             "n_words": "bigint",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.llm.rows import map_partitions, map_rows
-from escrutinio.llm.stages import likely_members
+from escrutinio.llm.stages import add_findings, likely_members
 from escrutinio.sinks import settle
 
 # Bytes from which a single line is a passage of its own.
@@ -137,7 +137,7 @@ def drop_repeated_chunks(
 
         return drop
 
-    joined = docs.join(foreign, F.col("doc") == F.col("holder"), "left")
+    joined = add_findings(docs, "doc", foreign, "holder")
     kinds = dict(documents.dtypes)
     columns = {
         id_column: "bigint",

@@ -11,13 +11,8 @@ from escrutinio.sinks import settle
 MAP_BITS = 1 << 27
 
 
-def likely_members(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Rows of ``frame`` whose ``column`` is among ``ids`` (one column), and a few others.
-
-    Use it before a join that would shuffle long rows only to drop most of them.
-    The ids are marked in a bit map of fixed size, which is what Spark
-    broadcasts; the more ids, the more other rows stay, and none is ever lost.
-    """
+def _with_mark(frame: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    """Add ``marked``: true where ``column`` is among ``ids``, and for a few other rows."""
     place = lambda value: F.pmod(F.xxhash64(value), F.lit(MAP_BITS)) + 1
     marks = ids.select(place(ids.columns[0]).alias("place"))
     maps = (
@@ -29,9 +24,31 @@ def likely_members(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     at = F.bitmap_bit_position(place(column))
     byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = F.getbit(byte, (at % 8).cast("int")) == 1
-    return (
-        frame.join(F.broadcast(maps), F.bitmap_bucket_number(place(column)) == F.col("bucket")).where(marked).select(*frame.columns)
-    )
+    joined = frame.join(F.broadcast(maps), F.bitmap_bucket_number(place(column)) == F.col("bucket"), how)
+    return joined.select(*frame.columns, F.coalesce(marked, F.lit(False)).alias("marked"))
+
+
+def likely_members(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` is among ``ids`` (one column), and a few others.
+
+    Use it before a join that would shuffle long rows only to drop most of them.
+    The ids are marked in a bit map of fixed size, which is what Spark
+    broadcasts; the more ids, the more other rows stay, and none is ever lost.
+    """
+    return _with_mark(frame, column, ids, "inner").where("marked").drop("marked")
+
+
+def add_findings(documents: DataFrame, key: str, findings: DataFrame, of: str) -> DataFrame:
+    """Documents with the columns of ``findings``, which has at most one row per document, named in ``of``.
+
+    A left join in which only the texts of documents that have findings move.
+    The others get nulls where they lie.  Null keys match each other.
+    """
+    findings = settle(findings, "findings")
+    marked = _with_mark(documents, key, findings.select(of), "left")
+    moved = marked.where("marked").join(findings, F.col(key).eqNullSafe(F.col(of)), "left")
+    others = [F.lit(None).cast(column.dataType).alias(column.name) for column in findings.schema]
+    return moved.drop("marked").unionByName(marked.where("NOT marked").drop("marked").select("*", *others))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

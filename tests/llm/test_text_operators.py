@@ -319,3 +319,11 @@ def test_likely_members_loses_none_and_drops_most(spark):
     assert found >= set(range(-3000, 3000, 3))
     assert len(found) < 2100
     assert stages.likely_members(rows, "node", ids.limit(0)).isEmpty()
+
+
+def test_findings_reach_their_documents_and_no_other(spark):
+    docs = spark.createDataFrame([(n or None, f"text {n}") for n in range(2000)], "doc bigint, text string")
+    found = docs.where("doc IS NULL OR doc % 100 = 0").selectExpr("doc AS found_in", "text AS seen")
+    rows = stages.add_findings(docs, "doc", found, "found_in").collect()
+    assert len(rows) == 2000
+    assert all(row.seen == (row.text if row.doc is None or row.doc % 100 == 0 else None) for row in rows)
