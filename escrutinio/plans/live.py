@@ -53,7 +53,7 @@ def live_crawl(
     """``request_key, obtenida`` for every request sent: whether it got a usable answer.
 
     ``fetch`` turns requests (``endpoint, request_key, url``) into response
-    rows; by default it asks over HTTP and pauses after each request.  All
+    rows; by default it asks over HTTP, at a fixed rate.  All
     responses, failures included, land in a new folder ``landing`` (by default
     in the shared folder), one table per level.  ``earlier`` holds the responses
     of a stopped run: what they answer is read from there and not asked again.

@@ -61,7 +61,7 @@ def transport_for(fails):
 
 
 def crawl(spark, fails, **options):
-    fetch = lambda requests: fetch_responses(requests, transport_for(fails), pause_seconds=0)
+    fetch = lambda requests: fetch_responses(requests, transport_for(fails), requests_per_second=None)
     rows = live_crawl(spark, "http://h", fetch, **options).collect()
     assert len(rows) == len({row.request_key for row in rows})
     return {row.request_key: row.obtenida for row in rows}
