@@ -114,7 +114,7 @@ def publish_shard(spark: SparkSession, folder: str, target: str | None = None) -
     """Publish each worker's consolidated votes twice into one target; every
     publication replaces only that worker's part.  Returns the target read back."""
     target = target or work_location(spark, "votos_publicados")
-    votes = settle(consolidated_votes(_lines(spark, folder)), "votos")
+    votes = consolidated_votes(_lines(spark, folder))  # repaired once, read by every publication
     publish_parts(votes, target, "worker")
     publish_parts(votes, target, "worker", [row.worker for row in votes.select("worker").distinct().collect()])
     return published_votes(spark, target)
@@ -135,7 +135,7 @@ def republish_worker(
     """
     target = target or work_location(spark, "votos_republicados")
     lines = _lines(spark, folder)
-    votes = settle(consolidated_votes(lines), "votos")
+    votes = consolidated_votes(lines)  # repaired once, read by every publication
     publish_parts(votes, target, "worker")
     if workers is None:
         names = lines.select(worker_of().alias("worker")).distinct().orderBy("worker").limit(2)
@@ -172,7 +172,7 @@ def clean_and_tally(spark: SparkSession, folder: str, output: str | None = None)
     output = output or work_location(spark, "limpieza_y_conteo")
     # The repair runs once; the consolidated set, the counters and the tally
     # all read its outcomes.
-    outcomes = settle(rec.repair_outcomes(_lines(spark, folder)), "lineas_reparadas")
+    outcomes = rec.repair_outcomes(_lines(spark, folder))
     records = outcomes.filter(F.col("kind") == "record").select("file", "first_line_no", "last_line_no", "record")
     consolidated = records.select(worker_of().alias("worker"), "file", "first_line_no", "record")
     publish_parts(consolidated, f"{output}/votos_consolidados", "worker")

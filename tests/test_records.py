@@ -2,6 +2,7 @@
 cleaner that reads each file line by line."""
 
 import json
+from collections import Counter
 from random import Random
 
 import pandas as pd
@@ -122,6 +123,40 @@ def test_small_blocks_carry_across(spark):
     assert {(r.file, r.first_line_no) for r in outcomes} == set(expected)
 
 
+def test_blocks_join_where_no_cut_is_near_their_edge(spark):
+    # Made up for the test: long pretty-printed lists among whole lines, a file that begins late, and random lines.
+    random = Random(7)
+    pretty = json.dumps({"list": list(range(40)), "deep": [{"n": n} for n in range(9)]}, indent=1).split("\n")
+    whole = ['{"a": 1}', "", "2", "[]", '"t"', "null"]
+    files = {
+        "pretty": whole * 3 + pretty + whole * 4 + pretty + pretty + ["{"] + whole * 3,
+        "mixed": random.choices(["{", "}", '{"a":', "1}", "2", "3", "", "x", '"t"', "[", "]"], k=300),
+        "blank": [""] * 30 + ["{"] + [""] * 30 + ["}"] + [""] * 30,
+    }
+    rows = [(file, n, line) for file, lines in files.items() for n, line in enumerate(lines, 1)]
+    rows += [("late", n + 95 * (n > 20), line) for n, line in enumerate(whole * 6, 41)]
+    df = lines_frame(spark, rows)
+    for limit, size in ((6, 7), (60, 60), (1, 2)):
+        expected, stats = brute_force(df.toPandas(), max_buffer_lines=limit)
+        outcomes = rec.repair_outcomes(df, max_buffer_lines=limit, block_size=size, piece_lines=size).collect()
+        found = {(r.file, r.first_line_no): (r.last_line_no, json.loads(r.record)) for r in outcomes if r.kind == "record"}
+        assert found == expected
+        kinds = Counter((r.file, r.kind) for r in outcomes)
+        assert {f: tuple(kinds[f, k] for k in ("blank", "parse", "record")) for f in stats} == stats
+
+
+def test_lines_are_moved_once_for_all_readers(spark):
+    outcomes = rec.repair_outcomes(lines_frame(spark, ODD_LINES))
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Window", "Join", "Pandas"))
+
+
+def test_half_a_surrogate_pair_is_kept_as_a_record(spark):
+    # Made-up text for the test.
+    lines = lines_frame(spark, [("a", 1, r'{"t": "\ud83d\ude00"}'), ("a", 2, r'{"t": "ñ\ud800"}'), ("a", 3, "{"), ("a", 4, r'"t": "\ud800"}')])
+    assert [json.loads(r.record)["t"] for r in rec.repair_split_records(lines).orderBy("first_line_no").collect()] == ["😀", "ñ?", "?"]
+
+
 @pytest.mark.parametrize("on_failure", ["skip_line", "discard_buffer"])
 def test_repair_in_pieces_matches_sequential(spark, on_failure):
     # Made up for the test: a pretty-printed file, and one of broken and whole lines in random order.
