@@ -32,6 +32,8 @@ def publish_parts(rows: DataFrame, target: str, column: str, parts: list[str] |
 
     With ``parts`` only those are replaced, and a part without rows is emptied.
     Without it ``rows`` are the whole set: a part they don't hold is emptied too.
+    The names of their parts are then read from ``rows`` again, not from the
+    written text, so ``rows`` should be cheap to read by column.
     ``target`` may be any file-system URI the cluster can write to.
     """
     spark = rows.sparkSession
@@ -40,7 +42,8 @@ def publish_parts(rows: DataFrame, target: str, column: str, parts: list[str] |
         rows = rows.where(F.col(column).isin(parts))
     rows.write.option("ignoreNullFields", "false").partitionBy(column).json(f"{target}/parts/load={load}")
     if parts is None:
-        written = read_load(spark, target, [load], "", column).select(F.col(column).alias("part"))
+        name = F.col(column).cast("string")
+        written = rows.select(F.when(name != "", name).alias("part")).distinct()  # an empty name is written as null
         replaced = written.unionByName(_current(spark, target).select("part")).distinct()
     else:
         replaced = spark.createDataFrame([(part,) for part in parts], "part string")

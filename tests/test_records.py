@@ -13,6 +13,7 @@ from escrutinio.functions.text import WHITESPACE
 from escrutinio.operators import records as rec
 from escrutinio.operators import tally
 from escrutinio.plans import votefiles
+from escrutinio.sinks import versions
 from escrutinio.sinks.versions import publish_parts
 from escrutinio.sources.tables import read_table
 
@@ -317,6 +318,16 @@ def test_one_worker_is_replaced_even_by_nothing(spark, tmp_path):
     assert [r.worker for r in votefiles.published_votes(spark, target).collect()] == ["a"]
 
 
+def test_parts_are_listed_without_reading_their_text_again(spark, tmp_path, monkeypatch):
+    # Made-up votes for the test; the second has no worker.
+    votes = spark.createDataFrame([("a", "a/f", 1, "1"), ("", "/", 1, "2")], VOTES)
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "read_load", None)
+        publish_parts(votes, str(tmp_path / "votes"), "worker")
+    found = votefiles.published_votes(spark, str(tmp_path / "votes")).collect()
+    assert {(r.worker, r.record) for r in found} == {("a", "1"), (None, "2")}
+
+
 def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path):
     target = str(tmp_path / "votes")
     publish_parts(spark.createDataFrame([("a", "a/f", 1, "old")], VOTES), target, "worker")
