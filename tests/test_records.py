@@ -3,6 +3,7 @@ cleaner that reads each file line by line."""
 
 import json
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pandas as pd
@@ -13,6 +14,7 @@ from escrutinio.functions.text import WHITESPACE
 from escrutinio.operators import records as rec
 from escrutinio.operators import tally
 from escrutinio.plans import votefiles
+from escrutinio.session import shared_folder
 from escrutinio.sinks import versions
 from escrutinio.sinks.versions import publish_parts
 from escrutinio.sources.tables import read_table
@@ -328,6 +330,15 @@ def test_parts_are_listed_without_reading_their_text_again(spark, tmp_path, monk
     assert {(r.worker, r.record) for r in found} == {("a", "1"), (None, "2")}
 
 
+def test_publishing_twice_writes_the_repaired_records_once_before(spark, tmp_path):
+    # Made-up lines for the test.
+    lines_frame(spark, ODD_LINES).write.parquet(str(tmp_path / "vote_lines.parquet"))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    votefiles.publish_shard(spark, str(tmp_path), str(tmp_path / "target"))
+    assert [place.name.rsplit("-", 1)[0] for place in set(shared.iterdir()) - before] == ["lineas_reparadas"]
+
+
 def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path):
     target = str(tmp_path / "votes")
     publish_parts(spark.createDataFrame([("a", "a/f", 1, "old")], VOTES), target, "worker")
