@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from escrutinio.functions.jsontext import as_variant, variant_kind
+from escrutinio.functions.jsontext import as_variant
 from escrutinio.functions.numbering import number_rows
 from escrutinio.functions.text import is_integer_text, strip_ws, split_first
 
 UNKNOWN_DEPARTMENT = "DESCONOCIDO"
 BLANK_OR_NULL = "VOTOS BLANCOS/NULOS"
+# JSON text of a value that names no party; text keeps its quotes, so "0" is a party.
+_NO_PARTY = r'^(?:null|false|""|\[\]|\{\}|-?0+(?:\.0*)?(?:[eE][+-]?[0-9]+)?)$'
 
 
 def department_name(name: Column) -> Column:
@@ -34,16 +36,7 @@ def department_name(name: Column) -> Column:
 
 def is_falsy(value: Column) -> Column:
     """True for a variant that names no party: absent, null, false, zero or empty."""
-    kind = variant_kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        kind.isin("absent", "null")
-        | ((kind == "boolean") & (text == "false"))
-        | ((kind == "number") & (F.try_variant_get(value, "$", "double") == 0))
-        | ((kind == "string") & (text == ""))
-        | ((kind == "array") & (F.array_size(F.try_variant_get(value, "$", "array<variant>")) == 0))
-        | ((kind == "object") & (F.schema_of_variant(value) == "OBJECT<>"))
-    )
+    return F.coalesce(F.to_json(value).rlike(_NO_PARTY), F.lit(True))
 
 
 def party_name(party: Column, description: Column) -> Column:
@@ -55,11 +48,9 @@ def party_name(party: Column, description: Column) -> Column:
 
 def vote_count(votes: Column) -> Column:
     """``votes`` is a variant; see the module rules."""
-    kind = variant_kind(votes)
-    text = F.try_variant_get(votes, "$", "string")
-    from_string = F.when(is_integer_text(strip_ws(text)), strip_ws(text).try_cast("bigint"))
-    number = F.when(kind.isin("number", "boolean"), F.try_variant_get(votes, "$", "bigint"))
-    value = F.when(kind == "string", from_string).otherwise(number)
+    text = strip_ws(F.try_variant_get(votes, "$", "string"))
+    from_string = F.when(is_integer_text(text), text.try_cast("bigint"))
+    value = F.when(F.schema_of_variant(votes) == "STRING", from_string).otherwise(F.try_variant_get(votes, "$", "bigint"))
     return F.coalesce(value, F.lit(0)).cast("bigint")
 
 

@@ -10,8 +10,10 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from escrutinio.functions.text import WHITESPACE
+from escrutinio.operators import tally
 from escrutinio.plans import crawl
 
 PRE = re.compile(r"<pre[^>]*>(.*?)</pre>", re.S | re.I)
@@ -167,3 +169,12 @@ def test_tally_by_district_adds_up(spark, small):
     by_district = crawl.vote_tally_by_district(spark, small).groupBy("nombre_departamento", "partido").sum("votos")
     summed = {(r[0], r[1]): r[2] for r in by_district.collect()}
     assert summed == brute_force_tally(small)
+
+
+def test_a_party_is_told_by_one_look_at_its_value(spark):
+    none = ["null", "false", "0", "-0.0", "0.00", "0e5", '""', "[]", "{}"]
+    some = ["true", "7", "0.5", "1e-30", '"0"', '" "', '"null"', "[0]", '{"a":0}']
+    values = spark.createDataFrame([(text,) for text in none + some], "text string").withColumn("party", F.parse_json("text"))
+    found = {row.text for row in values.where(tally.is_falsy(F.col("party"))).collect()}
+    assert found == set(none)
+    assert str(tally.is_falsy(F.col("party"))).count("party") == 1
