@@ -50,8 +50,13 @@ def read_raw(spark: SparkSession, target: str, buckets: int = RAW_BUCKETS) -> Da
 
 
 def land_raw(spark: SparkSession, responses: DataFrame, target: str, buckets: int = RAW_BUCKETS) -> None:
-    """Append the decoded responses that are not yet in the raw table at ``target``."""
-    land_decoded(spark, payloads.decode_bodies(responses), target, buckets)
+    """Append the decoded responses that are not yet in the raw table at ``target``.
+
+    They are written before they are filtered by outcome: Spark would test the
+    outcome on the bodies, and so decode each one many times.
+    """
+    decoded = payloads.decode_bodies(responses).select("outcome", *spark.table(raw_table(spark, target, buckets)).columns)
+    land_decoded(spark, settle(decoded, "descifradas"), target, buckets)
 
 
 def land_decoded(spark: SparkSession, decoded: DataFrame, target: str, buckets: int = RAW_BUCKETS) -> None:
