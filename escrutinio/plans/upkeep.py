@@ -159,9 +159,11 @@ def keep_tally_by_day(spark: SparkSession, geography: DataFrame, responses: Data
     Columns ``fecha, nombre_departamento, partido, votos`` (the total after that
     day) and ``cambio``.  ``geography`` holds the responses of the geography
     tree.  The tables under ``target`` stay, with one delivery per day.
+    ``responses`` are computed once and dealt out by day, so that each landing
+    reads its own day only.
     """
     districts = settle(district_table(chosen_responses(geography)).select("ubigeo_distrito", "nombre_departamento"), "distritos")
-    dated = responses.withColumn("fecha", utc_date(F.col("fetched_at")))
+    dated = settle(responses.withColumn("fecha", utc_date(F.col("fetched_at"))), "respuestas_por_dia", by=("fecha",))
     days = [row.fecha for row in dated.select("fecha").distinct().orderBy("fecha").collect()]
     for delivery, day in enumerate(days):
         land_delivery(spark, target, dated.where(F.col("fecha") == day).drop("fecha"), districts, delivery)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from escrutinio.session import work_location
 
-def settle(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
+def settle(frame: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``frame`` to the shared folder, in parts ``by`` its last columns, and read it back.
 
     What follows then survives lost executors without repeating the work, and
     Spark knows the table's size when it chooses joins.
     """
     place = work_location(frame.sparkSession, name)
-    frame.write.parquet(place)
+    frame.write.partitionBy(*by).parquet(place)
     return frame.sparkSession.read.schema(frame.schema).parquet(place)
 
 

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import re
 
+from escrutinio.plans import upkeep
 from escrutinio.plans.upkeep import keep_tally_by_day, land_delivery, read_tally
 
 SCHEMA = (
@@ -57,7 +59,15 @@ def test_deliveries_take_back_what_they_replace(spark, tmp_path):
     assert spark.read.parquet(f"{target}/cambios/entrega=3").count() == 0
 
 
-def test_changes_add_up_day_by_day(spark, tmp_path):
+def test_changes_add_up_day_by_day(spark, tmp_path, monkeypatch):
+    read = []  # the days whose files each landing reads
+
+    def land(spark, target, responses, *rest):
+        plan = responses._jdf.queryExecution().executedPlan().toString()
+        read.append(re.findall(r"PartitionFilters: \[[^\]]*fecha#\d+ = ([0-9-]+)", plan))
+        land_delivery(spark, target, responses, *rest)
+
+    monkeypatch.setattr(upkeep, "land_delivery", land)
     names = {"departamentos": [{"ubigeo": "010000", "nombre": "NORTE"}], "provincias": [{"ubigeo": "010100", "nombre": "P"}], "distritos": [{"ubigeo": "010101", "nombre": "D"}]}
     urls = {"departamentos": "?", "provincias": "?idUbigeoDepartamento=010000", "distritos": "?idUbigeoProvincia=010100"}
     geography = [
@@ -72,3 +82,4 @@ def test_changes_add_up_day_by_day(spark, tmp_path):
         (2, "B", 3, 3),
         (3, "A", 10, -1),
     ]
+    assert read == [["2026-01-01"], ["2026-01-02"], ["2026-01-03"]]
